@@ -13,7 +13,11 @@ from orderlens.functions import measures as m
 from orderlens.functions import sql_text as q
 from orderlens.functions.rounding import half_up, pct_half_up
 
-_YEAR_MONTH = [F.col("order_year").asc_nulls_first(), F.col("order_month").asc_nulls_first()]
+
+
+def _year_month() -> list:
+    """Stored (year, month) ascending, NULL first."""
+    return [F.col("order_year").asc_nulls_first(), F.col("order_month").asc_nulls_first()]
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
         m.customers().alias("customers"),
         m.line_value(0).alias("avg_order_value"),
     )
-    w = Window.orderBy(*_YEAR_MONTH)
+    w = Window.orderBy(*_year_month())
     prev = F.lag("net", 1).over(w)
     last_year = F.lag("net", 12).over(w)
     return (
@@ -45,7 +49,7 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
             half_up(last_year, 0).alias("same_month_last_year"),
             pct_half_up(F.col("net") - last_year, last_year, 2).alias("yoy_growth_pct"),
         )
-        .orderBy(*_YEAR_MONTH)
+        .orderBy(*_year_month())
     )
 
 
@@ -224,7 +228,7 @@ def category_monthly_share(sales: DataFrame) -> DataFrame:
         half_up(F.col("gross"), 0).alias("monthly_revenue"),
         pct_half_up(F.col("gross"), F.sum("gross").over(month), 2).alias("market_share_pct"),
         half_up(F.sum("gross").over(ytd), 0).alias("ytd_revenue"),
-    ).orderBy(*_YEAR_MONTH, F.col("monthly_revenue").desc_nulls_last())
+    ).orderBy(*_year_month(), F.col("monthly_revenue").desc_nulls_last())
 
 
 CATEGORY_MONTHLY_SHARE_SQL = f"""
