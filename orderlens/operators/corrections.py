@@ -9,6 +9,7 @@ line's history; the result joins back to the sales rows on the exact line id.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,11 +35,15 @@ def _ordered(*payload: Column) -> Column:
     return F.struct(F.col("changed_at").alias("_at"), F.col("change_id").alias("_id"), *payload)
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Per line id: the last change's kind, the last payment status, and the last return state."""
+def latest_change_aggregates() -> list[Column]:
+    """Aggregates giving, per line, the last change overall, the last payment and the last return state.
+
+    Each is a ``max`` over structs led by (changed_at, change_id), so it is order-free,
+    unaffected by re-sent copies, and mergeable across batches of a stream.
+    """
     kind = F.col("change_kind")
-    return unique_messages(changes).groupBy("order_line_id").agg(
-        F.max(_ordered(kind.alias("kind")))["kind"].alias("_last_kind"),
+    return [
+        F.max(_ordered(kind.alias("kind"))).alias("_last"),
         F.max(F.when(kind == PAYMENT, _ordered(F.col("payment_status").alias("v")))).alias("_pay"),
         F.max(
             F.when(
@@ -50,6 +55,18 @@ def latest_changes(changes: DataFrame) -> DataFrame:
                 ),
             )
         ).alias("_ret"),
+    ]
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Per line id: the last change's kind, the last payment status, and the last return state."""
+    return changes.groupBy("order_line_id").agg(*latest_change_aggregates())
+
+
+def merge_latest(latest: DataFrame) -> DataFrame:
+    """Combine several partial results of ``latest_changes`` (for example one per stream batch)."""
+    return latest.groupBy("order_line_id").agg(
+        F.max("_last").alias("_last"), F.max("_pay").alias("_pay"), F.max("_ret").alias("_ret")
     )
 
 
@@ -62,7 +79,12 @@ def apply_line_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     Changes to lines absent from the sales table are ignored. Rows without a line id
     cannot match a change and bypass the join, so they never crowd one shuffle partition.
     """
-    latest = latest_changes(changes)
+    return apply_latest(sales, latest_changes(changes))
+
+
+def apply_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
+    """Apply per-line latest changes (as from ``latest_changes``) to the sales rows."""
+    latest = latest.select("order_line_id", F.col("_last")["kind"].alias("_last_kind"), "_pay", "_ret")
     keyed = sales.where(F.col("order_line_id").isNotNull())
     unkeyed = sales.where(F.col("order_line_id").isNull())
     joined = keyed.join(latest, "order_line_id", "left").where(
@@ -88,8 +110,12 @@ def apply_line_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def line_state_as_of(sales: DataFrame, changes: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The sales table as it stood at ``as_of`` (UTC): only corrections made by then are applied."""
-    counted = changes.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
+    """The sales table as it stood at ``as_of`` (UTC): only corrections made by then are applied.
+
+    The cut compares epoch microseconds, so it does not depend on the session time zone.
+    """
+    cut = int(calendar.timegm(as_of.timetuple())) * 1_000_000 + as_of.microsecond
+    counted = changes.where(F.unix_micros(F.col("changed_at")) <= F.lit(cut))
     return apply_line_changes(sales, counted)
 
 
@@ -100,6 +126,11 @@ def latest_payment_status(sales: DataFrame, changes: DataFrame) -> DataFrame:
     all rows of the line agree (NULL counting as a value), else NULL ('stored'). Lines
     whose last message is a delete are left out.
     """
+    return payment_status_from(sales, latest_changes(changes))
+
+
+def payment_status_from(sales: DataFrame, latest: DataFrame) -> DataFrame:
+    """Current payment status per line id given per-line latest changes (as from ``latest_changes``)."""
     status = F.col("payment_status")
     stored = (
         sales.where(F.col("order_line_id").isNotNull())
@@ -112,7 +143,7 @@ def latest_payment_status(sales: DataFrame, changes: DataFrame) -> DataFrame:
         )
     )
     agree = ((F.col("_nonnull") == F.col("_rows")) & (F.col("_lo") == F.col("_hi"))) | (F.col("_nonnull") == 0)
-    latest = latest_changes(changes)
+    latest = latest.select("order_line_id", F.col("_last")["kind"].alias("_last_kind"), "_pay")
     joined = stored.join(latest, "order_line_id", "left").where(
         F.col("_last_kind").isNull() | (F.col("_last_kind") != DELETE)
     )

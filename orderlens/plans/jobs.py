@@ -19,12 +19,16 @@ from orderlens.operators import (
     kpis,
     products,
     quality,
-    returns,
     payments,
+    returns,
+    sketches,
     trends,
 )
+from orderlens.schema import conform_sales
+from orderlens.session import fresh_work_dir
 from orderlens.sources import feed
-from orderlens.sources.tables import FEED_FILES, LINE_CHANGES, read_sales, read_table
+from orderlens.sources.tables import FEED_FILES, LINE_CHANGES, SALES, read_sales, read_table, stream_table
+from orderlens.streaming import jobs as streaming
 
 
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,3 +283,51 @@ def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.feed_file_summary(_feed(spark, source_dir))
+
+
+# Streaming jobs: each run consumes everything available now into a fresh work folder.
+def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_work_dir(spark, "stream_monthly_revenue")
+    return streaming.stream_monthly_revenue(conform_sales(stream_table(spark, source_dir, SALES)), root)
+
+
+def stream_daily_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_work_dir(spark, "stream_daily_state_revenue")
+    return streaming.stream_daily_state_revenue(conform_sales(stream_table(spark, source_dir, SALES)), root)
+
+
+def stream_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_work_dir(spark, "stream_payment_status")
+    return streaming.stream_payment_status(
+        _sales(spark, source_dir), stream_table(spark, source_dir, LINE_CHANGES), root
+    )
+
+
+def stream_line_changes_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_work_dir(spark, "stream_line_changes_merge")
+    return streaming.stream_line_changes_merge(
+        _sales(spark, source_dir), stream_table(spark, source_dir, LINE_CHANGES), root
+    )
+
+
+def stream_change_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_work_dir(spark, "stream_change_windows")
+    return streaming.stream_change_windows(stream_table(spark, source_dir, LINE_CHANGES), root)
+
+
+def stream_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = fresh_work_dir(spark, "stream_feed_ingest")
+    return streaming.stream_feed_ingest(stream_table(spark, source_dir, FEED_FILES), root)
+
+
+# Approximate answers.
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_monthly_customers(_sales(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(_sales(spark, source_dir))
+
+
+def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_heavy_products(_sales(spark, source_dir))

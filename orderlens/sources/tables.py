@@ -45,3 +45,18 @@ def replace_sales_table(sales: DataFrame, table: str, database: str | None = Non
         .saveAsTable(qualified)
     )
     return spark.table(qualified).select(*SALES_COLUMN_NAMES)
+
+
+def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``<source_dir>/<name>.parquet`` read as a stream of new files.
+
+    The table may be one file or a folder of files; a one-file table is matched through a
+    glob, since a stream source must watch a folder. The schema is taken from the
+    table as it is now, so the stream never infers types from incoming data.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{source_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
