@@ -17,6 +17,7 @@ from orderlens.operators import (
     corrections,
     customers,
     kpis,
+    models,
     products,
     quality,
     payments,
@@ -24,9 +25,10 @@ from orderlens.operators import (
     sketches,
     trends,
 )
+from orderlens.plans import publish
 from orderlens.schema import conform_sales
 from orderlens.session import fresh_work_dir
-from orderlens.sources import feed
+from orderlens.sources import feed, tables
 from orderlens.sources.tables import FEED_FILES, LINE_CHANGES, SALES, read_sales, read_table, stream_table
 from orderlens.streaming import jobs as streaming
 
@@ -331,3 +333,39 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_heavy_products(_sales(spark, source_dir))
+
+
+# Models.
+def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on 2019-2023, keep the fitted model and its held-out AUC, and score the 2024 lines."""
+    root = fresh_work_dir(spark, "return_propensity_model")
+    sales = _sales(spark, source_dir)
+    fitted = models.train_return_model(sales, model_path=f"{root}/model")
+    spark.createDataFrame([(fitted.held_out_auc,)], "held_out_auc double").write.mode("overwrite").json(
+        f"{root}/metrics"
+    )
+    return models.score_returns(fitted.model, sales)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_sales(spark, source_dir))
+
+
+def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_value_clusters(_sales(spark, source_dir))
+
+
+# Publishing.
+def publish_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every sales report as a table in a fresh database on the shared work folder."""
+    root = fresh_work_dir(spark, "publish_report_tables")
+    database = "sales_reports_" + root.rstrip("/").rsplit("/", 1)[-1][:12]
+    return publish.publish_report_tables(_sales(spark, source_dir), database, location=f"{root}/warehouse")
+
+
+def replace_sales_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sales table, partitioned by order year, in a fresh database; return it read back."""
+    root = fresh_work_dir(spark, "replace_sales_table")
+    database = "sales_store_" + root.rstrip("/").rsplit("/", 1)[-1][:12]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/warehouse'")
+    return tables.replace_sales_table(_sales(spark, source_dir), "retail_sales", database=database)
