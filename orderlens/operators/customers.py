@@ -8,13 +8,16 @@ hot customer's raw lines.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import measures as m
 from orderlens.functions import sql_text as q
 from orderlens.functions.keys import join_on_keys, most_frequent
-from orderlens.functions.quantiles import lower_quantile
+from orderlens.functions.quantiles import kth_smallest, lower_quantile
+from orderlens.functions.ranking import rank_with_ties
 from orderlens.functions.rounding import half_up, pct_half_up, ratio_half_up, ratio_units, truncating_mean
 from orderlens.schema import tier_rank
 
@@ -321,16 +324,16 @@ def top_customers(sales: DataFrame, n: int = 100) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.sum("net_revenue").alias("net"), m.orders().alias("orders"))
     )
-    grand = sales.agg(F.sum("net_revenue").alias("_all"))
+    grand = sales.agg(F.sum("net_revenue")).scalar()
     w = Window.orderBy(F.col("net").desc_nulls_last(), F.col("customer_id"))
+    # The cut is a bounded top-n per partition; the window then sees only n rows.
     leaders = per_customer.orderBy(F.col("net").desc_nulls_last(), F.col("customer_id")).limit(n)
-    # The grand total is a single row, so this join is a broadcast of one row.
-    return leaders.join(F.broadcast(grand), how="inner", on=F.lit(True)).select(
+    return leaders.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "customer_id",
         half_up(F.col("net"), 2).alias("net_revenue"),
         "orders",
-        pct_half_up(F.col("net"), F.col("_all"), 4).alias("share_pct"),
+        pct_half_up(F.col("net"), grand, 4).alias("share_pct"),
     )
 
 
@@ -353,37 +356,39 @@ WHERE rn <= 100
 def rfm_scores(sales: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 per customer, 5 best, with the joined code.
 
-    Ranks share the lowest rank on ties; score = 5 − floor(5 × (rank − 1) / n). The
-    ranking windows run over one row per customer.
+    Ranks share the lowest rank on ties; score = 5 − floor(5 × (rank − 1) / n). Each rank
+    is computed over all customers with range-partitioned prefix sums, so no task holds
+    every customer.
     """
     known = sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    reference = known.agg(F.max("order_date").alias("_ref"))
+    reference = known.agg(F.max("order_date")).scalar()
     per_customer = known.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         m.orders().alias("frequency"),
         F.sum(F.coalesce(F.col("net_revenue"), F.lit(0).cast("decimal(12,2)"))).alias("monetary"),
     )
-    scored = per_customer.join(F.broadcast(reference), how="inner", on=F.lit(True)).select(
+    scored = per_customer.select(
         "customer_id",
-        F.datediff(F.col("_ref"), F.col("_last")).alias("recency_days"),
+        F.datediff(reference, F.col("_last")).alias("recency_days"),
         "frequency",
         F.col("monetary").cast("decimal(22,2)").alias("monetary"),
     )
-    everyone = Window.partitionBy()
-    n = F.count(F.lit(1)).over(everyone)
+    n = known.agg(F.count_distinct("customer_id")).scalar()
+    ranked = rank_with_ties(scored, "recency_days", False, "_rr")
+    ranked = rank_with_ties(ranked, "frequency", True, "_fr")
+    ranked = rank_with_ties(ranked, "monetary", True, "_mr")
 
-    def score(order) -> F.Column:
-        r = F.rank().over(Window.orderBy(order))
-        return (5 - F.floor(5 * (r - 1) / n)).cast("int")
+    def score(rank: str) -> F.Column:
+        return (5 - F.floor(5 * (F.col(rank) - 1) / n)).cast("int")
 
-    return scored.select(
+    return ranked.select(
         "customer_id",
         "recency_days",
         "frequency",
         "monetary",
-        score(F.col("recency_days").asc()).alias("r_score"),
-        score(F.col("frequency").desc()).alias("f_score"),
-        score(F.col("monetary").desc()).alias("m_score"),
+        score("_rr").alias("r_score"),
+        score("_fr").alias("f_score"),
+        score("_mr").alias("m_score"),
     ).withColumn("rfm_code", F.concat_ws("", "r_score", "f_score", "m_score"))
 
 
@@ -421,38 +426,30 @@ CONCENTRATION_FRACTIONS: list[float] = [0.01, 0.10, 0.20]
 def revenue_concentration(sales: DataFrame, fractions: list[float] = CONCENTRATION_FRACTIONS) -> DataFrame:
     """Share of all customers' net revenue held by the top 1%, 10% and 20% of customers.
 
-    Customers are ranked by net revenue (NULL as 0) descending, ties to the smaller id.
-    The ranking window runs over one row per customer.
+    Customers are ranked by net revenue (NULL as 0) descending. The top k customers'
+    total is exact without sorting everyone: with t the k-th largest value (found by the
+    banded exact quantile search), it is the sum of values above t plus t for each of the
+    remaining places. Ties at t are worth the same, so the tie order does not matter.
     """
     per_customer = (
         sales.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.sum(F.coalesce(F.col("net_revenue"), F.lit(0).cast("decimal(12,2)"))).alias("net"))
     )
-    ordered = Window.orderBy(F.col("net").desc(), F.col("customer_id"))
-    everyone = Window.partitionBy()
-    ranked = per_customer.select(
-        "net",
-        F.row_number().over(ordered).alias("pos"),
-        F.count(F.lit(1)).over(everyone).alias("n"),
-        F.sum("net").over(everyone).alias("total"),
-    )
-    cuts = F.array(*[F.lit(f) for f in fractions])
-    expanded = ranked.select("*", F.explode(cuts).alias("top_fraction"))
-    take = F.ceil(F.col("top_fraction") * F.col("n")).cast("bigint")
-    return (
-        expanded.groupBy("top_fraction")
-        .agg(
-            F.first(take).alias("customers"),
-            F.sum(F.when(F.col("pos") <= take, F.col("net")).otherwise(F.lit(0))).cast("decimal(22,2)").alias(
-                "net_revenue"
-            ),
-            F.first("total").alias("_total"),
+    n = per_customer.agg(F.count(F.lit(1))).scalar()
+    total = per_customer.agg(F.sum("net")).scalar()
+    cuts = None
+    for f in fractions:
+        k = F.ceil(F.lit(Decimal(str(f))) * n)
+        threshold = kth_smallest(per_customer, "net", 1.0 - f, position=n - k + 1)
+        above = F.col("net") > threshold
+        row = per_customer.agg(
+            F.sum(F.when(above, F.col("net")).otherwise(F.lit(0))).alias("_above"),
+            F.count(F.when(above, 1)).alias("_n_above"),
+        ).select(
+            F.lit(f).cast("double").alias("top_fraction"),
+            k.cast("bigint").alias("customers"),
+            (F.col("_above") + (k - F.col("_n_above")) * threshold).cast("decimal(22,2)").alias("net_revenue"),
         )
-        .select(
-            F.col("top_fraction").cast("double").alias("top_fraction"),
-            "customers",
-            "net_revenue",
-            pct_half_up(F.col("net_revenue"), F.col("_total"), 4).alias("share_pct"),
-        )
-    )
+        cuts = row if cuts is None else cuts.unionByName(row)
+    return cuts.select("*", pct_half_up(F.col("net_revenue"), total, 4).alias("share_pct"))
