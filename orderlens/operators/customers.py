@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import measures as m
 from orderlens.functions import sql_text as q
 from orderlens.functions.keys import join_on_keys, most_frequent
-from orderlens.functions.quantiles import kth_smallest, lower_quantile
+from orderlens.functions.quantiles import lower_quantile
 from orderlens.functions.ranking import rank_with_ties
 from orderlens.functions.rounding import half_up, pct_half_up, ratio_half_up, ratio_units, truncating_mean
 from orderlens.schema import tier_rank
@@ -423,33 +423,86 @@ FROM scored
 CONCENTRATION_FRACTIONS: list[float] = [0.01, 0.10, 0.20]
 
 
-def revenue_concentration(sales: DataFrame, fractions: list[float] = CONCENTRATION_FRACTIONS) -> DataFrame:
+def revenue_concentration(
+    sales: DataFrame, fractions: list[float] = CONCENTRATION_FRACTIONS, accuracy: int = 10000
+) -> DataFrame:
     """Share of all customers' net revenue held by the top 1%, 10% and 20% of customers.
 
     Customers are ranked by net revenue (NULL as 0) descending. The top k customers'
-    total is exact without sorting everyone: with t the k-th largest value (found by the
-    banded exact quantile search), it is the sum of values above t plus t for each of the
-    remaining places. Ties at t are worth the same, so the tie order does not matter.
+    total is exact without sorting everyone: with t the k-th largest value, it is the sum
+    of values above t plus t for each remaining place (ties at t are worth the same).
+    One quantile sketch over all customers brackets every cut's t in a narrow band; only
+    band values are ranked with a window, offset by the exact count above the band. A
+    cut whose band misses (the sketch's bound failed) ranks all values instead.
     """
     per_customer = (
         sales.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.sum(F.coalesce(F.col("net_revenue"), F.lit(0).cast("decimal(12,2)"))).alias("net"))
     )
-    n = per_customer.agg(F.count(F.lit(1))).scalar()
-    total = per_customer.agg(F.sum("net")).scalar()
-    cuts = None
-    for f in fractions:
-        k = F.ceil(F.lit(Decimal(str(f))) * n)
-        threshold = kth_smallest(per_customer, "net", 1.0 - f, position=n - k + 1)
-        above = F.col("net") > threshold
-        row = per_customer.agg(
-            F.sum(F.when(above, F.col("net")).otherwise(F.lit(0))).alias("_above"),
-            F.count(F.when(above, 1)).alias("_n_above"),
-        ).select(
-            F.lit(f).cast("double").alias("top_fraction"),
-            k.cast("bigint").alias("customers"),
-            (F.col("_above") + (k - F.col("_n_above")) * threshold).cast("decimal(22,2)").alias("net_revenue"),
-        )
-        cuts = row if cuts is None else cuts.unionByName(row)
-    return cuts.select("*", pct_half_up(F.col("net_revenue"), total, 4).alias("share_pct"))
+    margin = 4.0 / accuracy
+    edges = [e for f in fractions for e in (max(f - margin, 0.0), min(f + margin, 1.0))]
+    # Descending rank r corresponds to ascending quantile 1 - r/n, so sketch the negated value.
+    stats = per_customer.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("net").alias("_total"),
+        F.percentile_approx(-F.col("net"), edges, accuracy).alias("_e"),
+    )
+    cuts = stats.select(
+        "_n",
+        "_total",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_i"),
+                        F.lit(f).cast("double").alias("top_fraction"),
+                        F.ceil(F.lit(Decimal(str(f))) * F.col("_n")).alias("_k"),
+                        (-F.col("_e")[2 * i + 1]).alias("_lo"),
+                        (-F.col("_e")[2 * i]).alias("_hi"),
+                    )
+                    for i, f in enumerate(fractions)
+                ]
+            )
+        ),
+    )
+    # One row per requested cut: a bounded side, broadcast to the per-customer rows.
+    per_cut = per_customer.select("net", F.explode(F.array(*[F.lit(i) for i in range(len(fractions))])).alias("_i"))
+    tagged = per_cut.join(F.broadcast(cuts), "_i").withColumn(
+        "_zone", F.when(F.col("net") > F.col("_hi"), -1).when(F.col("net") < F.col("_lo"), 1).otherwise(0)
+    )
+    check = tagged.groupBy("_i").agg(
+        F.count(F.when(F.col("_zone") == -1, 1)).alias("_above_n"),
+        F.count(F.when(F.col("_zone") == 0, 1)).alias("_inside_n"),
+    )
+    check = check.join(F.broadcast(cuts.select("_i", "_k")), "_i").select(
+        "_i",
+        "_above_n",
+        ((F.col("_above_n") < F.col("_k")) & (F.col("_above_n") + F.col("_inside_n") >= F.col("_k"))).alias("_ok"),
+    )
+    candidates = (
+        tagged.join(F.broadcast(check), "_i")
+        .where(~F.col("_ok") | (F.col("_zone") == 0))
+        .groupBy("_i", "net", "_k", "_ok", "_above_n")
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    running = Window.partitionBy("_i").orderBy(F.col("net").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.when(F.col("_ok"), F.col("_above_n")).otherwise(F.lit(0))
+    ranked = candidates.withColumn("_cum", offset + F.sum("_cnt").over(running))
+    thresholds = ranked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_cnt") < F.col("_k"))).select(
+        "_i", F.col("net").alias("_t")
+    )
+    with_t = per_cut.join(F.broadcast(thresholds), "_i")
+    above = F.col("net") > F.col("_t")
+    sums = with_t.groupBy("_i").agg(
+        F.sum(F.when(above, F.col("net")).otherwise(F.lit(0))).alias("_above"),
+        F.count(F.when(above, 1)).alias("_n_above"),
+        F.first("_t").alias("_t"),
+    )
+    net = (F.col("_above") + (F.col("_k") - F.col("_n_above")) * F.col("_t")).cast("decimal(22,2)")
+    return sums.join(F.broadcast(cuts), "_i").select(
+        "top_fraction",
+        F.col("_k").cast("bigint").alias("customers"),
+        net.alias("net_revenue"),
+        pct_half_up(net, F.col("_total"), 4).alias("share_pct"),
+    )
