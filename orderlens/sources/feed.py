@@ -107,31 +107,34 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
         "*",
         (split_ok & (F.size(raw) == len(SALES_COLUMNS))).alias("_shape_ok"),
         F.transform(raw, _field_value).alias("_values"),
+        _column_specs().alias("_specs"),
     )
-    failures = F.filter(
-        F.transform(
-            _column_specs(),
-            lambda s: F.struct(
-                _value_error(F.try_element_at(F.col("_values"), s["pos"]), s["dtype"], s["max_len"]).alias("r"),
-                s["name"].alias("c"),
-            ),
+    # The values enter the lambda as its argument, zipped with the column specs, so a
+    # filter pushed below this projection still splits each line once, not once per column.
+    checks = F.transform(
+        F.arrays_zip(F.col("_values"), F.col("_specs")),
+        lambda z: F.struct(
+            _value_error(z["_values"], z["_specs"]["dtype"], z["_specs"]["max_len"]).alias("r"),
+            z["_specs"]["name"].alias("c"),
         ),
-        lambda e: e["r"].isNotNull(),
     )
+    failures = F.filter(checks, lambda e: e["r"].isNotNull())
     is_data = F.col("kind") == "data"
-    checked = fields.select(
-        "*",
-        F.when(is_data & F.col("_shape_ok"), F.get(failures, 0)).alias("_first"),
+    # One struct per line holds the verdict, so a filter on it carries the checks once.
+    verdict = (
+        F.when(~is_data, F.lit(None).cast("struct<r:string,c:string>"))
+        .when(~F.col("_shape_ok"), F.struct(F.lit(FIELD_COUNT).alias("r"), F.lit(None).cast("string").alias("c")))
+        .otherwise(F.get(failures, 0))
     )
-    reason = F.when(is_data & ~F.col("_shape_ok"), F.lit(FIELD_COUNT)).when(is_data, F.col("_first")["r"])
+    checked = fields.select("*", verdict.alias("_verdict"))
     values = [F.get(F.col("_values"), i) for i in range(len(SALES_COLUMNS))]
     return checked.select(
         "file_name",
         "line_no",
         "line_text",
         "kind",
-        reason.alias("reason"),
-        F.col("_first")["c"].alias("column"),
+        F.col("_verdict")["r"].alias("reason"),
+        F.col("_verdict")["c"].alias("column"),
         *[_typed(v, dtype).alias(name) for v, (name, dtype, _) in zip(values, SALES_COLUMNS)],
     )
 
