@@ -191,3 +191,89 @@ SELECT DISTINCT ON (change_id) change_id, order_line_id, change_kind, timezone('
 FROM line_changes c
 WHERE NOT EXISTS (SELECT 1 FROM retail_sales s WHERE s.order_line_id = c.order_line_id)
 """
+
+
+def _changes_sql(where: str = "") -> str:
+    """DuckDB CTEs: distinct messages and each line's last change, last payment and last return."""
+    def last(kind_filter: str, name: str, cols: str) -> str:
+        return (
+            f"{name} AS (SELECT order_line_id, {cols} FROM (SELECT *, row_number() OVER "
+            f"(PARTITION BY order_line_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM msgs {kind_filter}) "
+            f"WHERE rn = 1)"
+        )
+
+    return (
+        f"msgs AS (SELECT DISTINCT ON (change_id) * FROM line_changes {where}), "
+        + last("", "last_any", "change_kind AS last_kind")
+        + ", "
+        + last("WHERE change_kind = 'payment'", "last_pay", "payment_status AS pay_status")
+        + ", "
+        + last(
+            "WHERE change_kind IN ('return', 'return_cancel')",
+            "last_ret",
+            "return_flag AS ret_flag, return_reason AS ret_reason, return_value AS ret_value",
+        )
+    )
+
+
+def _apply_sql(where: str = "") -> str:
+    replaced = {
+        "payment_status": "CASE WHEN p.order_line_id IS NOT NULL THEN p.pay_status ELSE s.payment_status END",
+        "return_flag": "CASE WHEN r.order_line_id IS NOT NULL THEN r.ret_flag ELSE s.return_flag END",
+        "return_reason": "CASE WHEN r.order_line_id IS NOT NULL THEN r.ret_reason ELSE s.return_reason END",
+        "return_value": "CASE WHEN r.order_line_id IS NOT NULL THEN r.ret_value ELSE s.return_value END",
+        "net_revenue": "CAST(CASE WHEN r.order_line_id IS NOT NULL THEN s.gross_revenue - r.ret_value "
+        "ELSE s.net_revenue END AS DECIMAL(12,2))",
+    }
+    cols = ", ".join(f"{replaced[c]} AS {c}" if c in replaced else f"s.{c}" for c in SALES_COLUMN_NAMES)
+    return (
+        f"WITH {_changes_sql(where)} SELECT {cols} FROM retail_sales s "
+        "LEFT JOIN last_any a ON s.order_line_id = a.order_line_id "
+        "LEFT JOIN last_pay p ON s.order_line_id = p.order_line_id "
+        "LEFT JOIN last_ret r ON s.order_line_id = r.order_line_id "
+        "WHERE a.last_kind IS DISTINCT FROM 'delete'"
+    )
+
+
+APPLY_LINE_CHANGES_SQL = _apply_sql()
+
+LINE_STATE_AS_OF_SQL = _apply_sql("WHERE changed_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'")
+
+LATEST_PAYMENT_STATUS_SQL = f"""
+WITH {_changes_sql()},
+stored AS (
+    SELECT order_line_id, count(*) AS n, count(payment_status) AS nn,
+           min(payment_status) AS lo, max(payment_status) AS hi
+    FROM retail_sales WHERE order_line_id IS NOT NULL GROUP BY order_line_id
+)
+SELECT st.order_line_id,
+       CASE WHEN p.order_line_id IS NOT NULL THEN p.pay_status
+            WHEN (nn = n AND lo = hi) OR nn = 0 THEN lo END AS payment_status,
+       CASE WHEN p.order_line_id IS NOT NULL THEN 'change' ELSE 'stored' END AS source
+FROM stored st
+LEFT JOIN last_any a ON st.order_line_id = a.order_line_id
+LEFT JOIN last_pay p ON st.order_line_id = p.order_line_id
+WHERE a.last_kind IS DISTINCT FROM 'delete'
+"""
+
+LINE_CHANGE_HISTORY_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (change_id) order_line_id, change_id, change_kind, changed_at FROM line_changes)
+SELECT order_line_id, change_id, change_kind, timezone('UTC', changed_at) AS changed_at,
+       CAST(row_number() OVER (PARTITION BY order_line_id ORDER BY changed_at, change_id) AS INTEGER) AS seq,
+       coalesce(max(changed_at) OVER (PARTITION BY order_line_id ORDER BY change_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > changed_at, false)
+           AS arrived_late,
+       count(*) OVER (PARTITION BY order_line_id, changed_at) > 1 AS tied
+FROM msgs
+"""
+
+CHANGE_WINDOWS_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (change_id) * FROM line_changes),
+hours AS (SELECT *, timezone('UTC', to_timestamp(floor(epoch(changed_at) / 3600) * 3600)) AS window_start FROM msgs)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, source_system, change_kind,
+       count(*) AS messages, count(DISTINCT order_line_id) AS lines,
+       CAST(sum(return_value) AS DECIMAL(22,2)) AS returned_value,
+       timezone('UTC', min(changed_at)) AS first_changed_at, timezone('UTC', max(changed_at)) AS last_changed_at
+FROM hours
+GROUP BY window_start, source_system, change_kind
+"""

@@ -280,3 +280,22 @@ def ingested_lines(spark: SparkSession, root: str) -> DataFrame:
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line quarantined so far by ``stream_feed_ingest`` under ``root``."""
     return read_log(spark, root, "quarantine", _REJECT_SCHEMA).drop("batch_id")
+
+
+# Reference SQL (DuckDB) for the final state of the running totals after the whole input.
+MONTHLY_REVENUE_SQL = """
+SELECT order_year, order_month, count(order_id) AS lines,
+       CAST(sum(gross_revenue) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue,
+       CAST(sum(return_value) AS DECIMAL(22,2)) AS total_returns,
+       CAST(sum(return_flag) AS BIGINT) AS returned_lines
+FROM retail_sales GROUP BY order_year, order_month
+"""
+
+DAILY_STATE_REVENUE_SQL = """
+SELECT order_date, state, count(order_id) AS lines,
+       CAST(sum(gross_revenue) AS DECIMAL(22,2)) AS gross_revenue,
+       CAST(sum(net_revenue) AS DECIMAL(22,2)) AS net_revenue,
+       CAST(sum(return_value) AS DECIMAL(22,2)) AS return_value
+FROM retail_sales GROUP BY order_date, state
+"""

@@ -18,7 +18,9 @@ from orderlens.operators import (
     returns,
     trends,
 )
+from orderlens.plans import jobs
 from orderlens.sources.tables import LINE_CHANGES, read_sales, read_table
+from orderlens.streaming import jobs as streaming_jobs
 
 SALES_CASES = [
     (quality.row_count, quality.ROW_COUNT_SQL),
@@ -75,3 +77,24 @@ def test_orphan_changes_match_reference_sql(spark, small_dirs):
         result = corrections.orphan_line_changes(read_sales(spark, source), read_table(spark, source, LINE_CHANGES))
         expected = duck(source).execute(corrections.ORPHAN_LINE_CHANGES_SQL).fetchall()
         assert bag(result.collect()) == bag(expected)
+
+
+JOB_CASES = [
+    ("apply_line_changes", corrections.APPLY_LINE_CHANGES_SQL),
+    ("line_state_as_of", corrections.LINE_STATE_AS_OF_SQL),
+    ("latest_payment_status", corrections.LATEST_PAYMENT_STATUS_SQL),
+    ("line_change_history", corrections.LINE_CHANGE_HISTORY_SQL),
+    ("stream_change_windows", corrections.CHANGE_WINDOWS_SQL),
+    ("stream_monthly_revenue", streaming_jobs.MONTHLY_REVENUE_SQL),
+    ("stream_daily_state_revenue", streaming_jobs.DAILY_STATE_REVENUE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", JOB_CASES, ids=[n for n, _ in JOB_CASES])
+def test_job_matches_reference_sql(spark, small_dirs, name, sql):
+    """Correction jobs and the final state of the streaming totals equal their reference SQL."""
+    for source in small_dirs:
+        result = getattr(jobs, name)(spark, source)
+        expected = duck(source).execute(sql)
+        assert result.columns == [d[0] for d in expected.description]
+        assert bag(result.collect()) == bag(expected.fetchall()), source
