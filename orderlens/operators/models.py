@@ -15,10 +15,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.audits import standardize_sales_labels
+from orderlens.session import work_root
 
 # Facts known when the order is placed; outcomes (returns, ratings, NPS, net revenue) are excluded.
 ORDER_TIME_CATEGORIES: list[str] = [
@@ -57,6 +59,17 @@ class ReturnModel:
     held_out_auc: float | None
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the cluster's default parallelism.
+
+    Fitting makes many passes over its rows, each one task per partition; an input read
+    from a few large files would otherwise keep most cores idle on every pass. Inputs
+    that already have enough partitions are left as they are, with no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def _order_time_features(sales: DataFrame) -> DataFrame:
     clean = standardize_sales_labels(sales)
     return clean.select(
@@ -69,22 +82,25 @@ def _order_time_features(sales: DataFrame) -> DataFrame:
     )
 
 
-def _return_pipeline(seed: int) -> Pipeline:
+def _feature_stages() -> list:
+    """Index and one-hot encode the labels, scale the numbers, and assemble one vector per line."""
     indexed = [f"{c}_idx" for c in ORDER_TIME_CATEGORIES]
     encoded = [f"{c}_vec" for c in ORDER_TIME_CATEGORIES]
     numbers = ORDER_TIME_NUMBERS + [f"{c}_missing" for c in ORDER_TIME_NUMBERS]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=ORDER_TIME_CATEGORIES, outputCols=indexed, handleInvalid="keep",
-                          stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=numbers, outputCol="numbers"),
-            StandardScaler(inputCol="numbers", outputCol="numbers_scaled"),
-            VectorAssembler(inputCols=encoded + ["numbers_scaled"], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
-                               elasticNetParam=0.0, standardization=False),
-        ]
-    )
+    return [
+        StringIndexer(inputCols=ORDER_TIME_CATEGORIES, outputCols=indexed, handleInvalid="keep",
+                      stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=numbers, outputCol="numbers"),
+        StandardScaler(inputCol="numbers", outputCol="numbers_scaled"),
+        VectorAssembler(inputCols=encoded + ["numbers_scaled"], outputCol="features"),
+    ]
+
+
+def _classifier() -> LogisticRegression:
+    """Lightly regularised logistic regression; stops once the loss changes by less than 1e-4."""
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-4, regParam=0.001,
+                              elasticNetParam=0.0, standardization=False)
 
 
 def train_return_model(
@@ -100,7 +116,20 @@ def train_return_model(
     train = features.where(F.col("order_year").between(lo, hi) & F.col("return_flag").isNotNull()).withColumn(
         "label", (F.col("return_flag") == 1).cast("double")
     )
-    model = _return_pipeline(seed).fit(train)
+    # Index and scale over one computed copy of the rows, then iterate over one copy of
+    # just the assembled vectors, instead of re-reading the table on every pass. A lost
+    # executor's share is recomputed from the lineage.
+    train = _spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prepare = Pipeline(stages=_feature_stages()).fit(train)
+        vectors = prepare.transform(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            classifier = _classifier().fit(vectors)
+        finally:
+            vectors.unpersist()
+    finally:
+        train.unpersist()
+    model = PipelineModel(stages=[*prepare.stages, classifier])
     if model_path:
         model.write().overwrite().save(model_path)
     held_out = features.where((F.col("order_year") == score_year) & F.col("return_flag").isNotNull()).withColumn(
@@ -211,6 +240,11 @@ def customer_value_clusters(sales: DataFrame, k: int = 4, seed: int = 7) -> Data
             "_log_orders": F.log1p("orders"),
         }
     )
+    # Scaling, clustering, labelling and ranking all pass over the per-customer rows: write
+    # them once to the shared checkpoint folder so that each pass reads them back rather
+    # than aggregating the sales again, and a lost executor costs no recomputation.
+    work_root(sales.sparkSession)
+    features = _spread(features.checkpoint(eager=True))
     assembled = VectorAssembler(
         inputCols=["_log_spend", "_log_orders", "recency_days", "return_share"], outputCol="_raw"
     ).transform(features)
