@@ -36,18 +36,18 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be shared storage that every executor can reach. When the
-    session names none, a fresh folder under the session's warehouse is used and
-    registered as the checkpoint folder.
+    session names none, a fresh folder under the session's warehouse is registered as
+    the context's checkpoint folder (the setting itself cannot change once the session
+    runs).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_orderlens_work/{uuid.uuid4().hex}"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(f"{warehouse.rstrip('/')}/_orderlens_work/{uuid.uuid4().hex}")
+        root = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
