@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,22 +74,31 @@ SALES_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def publish_report_tables(
-    sales: DataFrame, database: str, location: str | None = None, reports: dict | None = None
+    sales: DataFrame,
+    database: str,
+    location: str | None = None,
+    reports: dict | None = None,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Run every report over ``sales`` and store each as ``<database>.<report>``, replacing old versions.
 
     The sales table is read once per report; Spark prunes each scan to the columns that
-    report needs. ``location`` places a newly created database on shared storage.
+    report needs. Up to ``concurrent_writes`` reports run as simultaneous Spark jobs, so
+    the small final stages of one report overlap the scans of others instead of leaving
+    executors idle. ``location`` places a newly created database on shared storage.
     Returns one row per report: its table name and stored row count.
     """
     spark: SparkSession = sales.sparkSession
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    published = []
-    for name, report in (reports or SALES_REPORTS).items():
-        table = f"`{database}`.`{name}`"
-        report(sales).write.mode("overwrite").format("parquet").saveAsTable(table)
-        published.append((name, f"{database}.{name}"))
+    chosen = reports or SALES_REPORTS
+
+    def store(name: str) -> tuple[str, str]:
+        chosen[name](sales).write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        return name, f"{database}.{name}"
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        published = list(pool.map(store, chosen))
     listing = spark.createDataFrame(published, "report string, table_name string")
     counts = [
         spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows")).select(
