@@ -20,6 +20,7 @@ from orderlens.functions.quantiles import lower_quantile
 from orderlens.functions.ranking import rank_with_ties
 from orderlens.functions.rounding import half_up, pct_half_up, ratio_half_up, ratio_units, truncating_mean
 from orderlens.schema import tier_rank
+from orderlens.session import work_root
 
 PAID = "Paid"
 
@@ -358,22 +359,25 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
 
     Ranks share the lowest rank on ties; score = 5 − floor(5 × (rank − 1) / n). Each rank
     is computed over all customers with range-partitioned prefix sums, so no task holds
-    every customer.
+    every customer. The sales table is scanned once: the per-customer rows are written to
+    the shared checkpoint folder, and the reference date, the customer count and all
+    three ranks read them back.
     """
     known = sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    reference = known.agg(F.max("order_date")).scalar()
     per_customer = known.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         m.orders().alias("frequency"),
         F.sum(F.coalesce(F.col("net_revenue"), F.lit(0).cast("decimal(12,2)"))).alias("monetary"),
     )
+    work_root(sales.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
+    reference, n = per_customer.agg(F.max("_last"), F.count(F.lit(1))).first()
     scored = per_customer.select(
         "customer_id",
-        F.datediff(reference, F.col("_last")).alias("recency_days"),
+        F.datediff(F.lit(reference), F.col("_last")).alias("recency_days"),
         "frequency",
         F.col("monetary").cast("decimal(22,2)").alias("monetary"),
     )
-    n = known.agg(F.count_distinct("customer_id")).scalar()
     ranked = rank_with_ties(scored, "recency_days", False, "_rr")
     ranked = rank_with_ties(ranked, "frequency", True, "_fr")
     ranked = rank_with_ties(ranked, "monetary", True, "_mr")
