@@ -22,8 +22,12 @@ def most_frequent(counts: DataFrame, keys: list[str], value: str, count_col: str
     ``counts`` holds one row per (keys, value). The pick is a plain aggregate (``min`` of a
     struct), so Spark combines it map-side and no group is ranked in one task.
     """
-    best = F.min(F.struct((-F.col(count_col)).alias("neg"), F.col(value).alias("v")))
-    return counts.groupBy(*keys).agg(best["v"].alias(out))
+    return counts.groupBy(*keys).agg(most_frequent_value(value, count_col).alias(out))
+
+
+def most_frequent_value(value: str, count_col: str) -> Column:
+    """Aggregate: the ``value`` with the largest ``count_col``; ties to the smallest value, NULL first."""
+    return F.min(F.struct((-F.col(count_col)).alias("neg"), F.col(value).alias("v")))["v"]
 
 
 def ranked_struct(*cols: Column) -> Column:

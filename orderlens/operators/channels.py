@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import measures as m
 from orderlens.functions import sql_text as q
-from orderlens.functions.keys import join_on_keys, most_frequent
+from orderlens.functions.keys import join_on_keys, most_frequent_value
 from orderlens.functions.quantiles import lower_quantile
 from orderlens.functions.rounding import half_up, pct_half_up, ratio_half_up
 
@@ -237,13 +237,17 @@ def order_basket_stats(sales: DataFrame) -> DataFrame:
     (ties to the smallest, NULL first). The median order value is the exact lower median.
     """
     rows = sales.where(F.col("order_id").isNotNull())
-    per_order = rows.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("gross_revenue").alias("order_value"),
+    # One scan: lines and revenue per (order, channel), then per order the totals and the
+    # channel on most rows. Both steps combine map-side, so a huge order is no hot task.
+    per_order_channel = rows.groupBy("order_id", "channel").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("gross_revenue").alias("value"),
+    )
+    orders = per_order_channel.groupBy("order_id").agg(
+        F.sum("n").alias("lines"),
+        F.sum("value").cast("decimal(22,2)").alias("order_value"),
+        most_frequent_value("channel", "n").alias("channel"),
     )
-    channel_counts = rows.groupBy("order_id", "channel").agg(F.count(F.lit(1)).alias("n"))
-    order_channel = most_frequent(channel_counts, ["order_id"], "channel", "n", "channel")
-    orders = per_order.join(order_channel, "order_id")
     summary = orders.groupBy("channel").agg(
         F.count(F.lit(1)).alias("orders"),
         ratio_half_up(F.sum("lines"), F.count(F.lit(1)), 2).alias("mean_lines"),
