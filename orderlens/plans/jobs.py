@@ -233,12 +233,42 @@ def label_variant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.label_variant_audit(_sales(spark, source_dir))
 
 
+def _store_sales(spark: SparkSession, purpose: str, sales: DataFrame) -> tuple[str, DataFrame]:
+    """Store ``sales`` as the sales table of a fresh database on the shared work folder.
+
+    Returns the work folder and the stored table read back; a rerun writes a new
+    database, so the stored table never mixes two runs.
+    """
+    root = fresh_work_dir(spark, purpose)
+    database = f"{purpose}_{root.rstrip('/').rsplit('/', 1)[-1][:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/warehouse'")
+    return root, tables.replace_sales_table(sales, SALES, database=database)
+
+
 def standardize_sales_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.standardize_sales_labels(_sales(spark, source_dir))
+    """Store the sales table with canonical payment status and channel spellings.
+
+    The rows changed per column are written beside the table (``<work folder>/label_changes``).
+    """
+    sales = _sales(spark, source_dir)
+    root, stored = _store_sales(spark, "standardize_sales_labels", audits.standardize_sales_labels(sales))
+    audits.label_changes(sales).write.mode("overwrite").json(f"{root}/label_changes")
+    return stored
 
 
 def exact_duplicate_removal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.exact_duplicate_removal(_sales(spark, source_dir))
+    """Store the sales table with repeated identical rows kept once.
+
+    The numbers of rows read, kept and removed are written beside the table
+    (``<work folder>/removed``).
+    """
+    sales = _sales(spark, source_dir)
+    root, stored = _store_sales(spark, "exact_duplicate_removal", audits.exact_duplicate_removal(sales))
+    read, kept = sales.count(), stored.count()
+    spark.createDataFrame([(read, kept, read - kept)], "rows_read long, rows_kept long, rows_removed long").write.mode(
+        "overwrite"
+    ).json(f"{root}/removed")
+    return stored
 
 
 def conflicting_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,7 +281,14 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Corrections.
 def apply_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return corrections.apply_line_changes(_sales(spark, source_dir), _changes(spark, source_dir))
+    """Store the sales table with the corrections merged, in place of the old table.
+
+    Changes naming lines that do not exist are written beside it (``<work folder>/orphans``).
+    """
+    sales, changes = _sales(spark, source_dir), _changes(spark, source_dir)
+    root, stored = _store_sales(spark, "apply_line_changes", corrections.apply_line_changes(sales, changes))
+    corrections.orphan_line_changes(sales, changes).write.mode("overwrite").parquet(f"{root}/orphans")
+    return stored
 
 
 def line_state_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
