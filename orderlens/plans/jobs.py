@@ -313,7 +313,13 @@ def load_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.ingest_sales_files(_feed(spark, source_dir))
+    """Append the valid delivered lines to a sales table on the shared work folder, quarantining the rest.
+
+    Loaded files are recorded there, so running the load again over the same folder
+    loads nothing twice. Returns the lines this run appended.
+    """
+    root = fresh_work_dir(spark, "ingest_sales_files")
+    return feed.append_feed_files(_feed(spark, source_dir), root)
 
 
 def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,10 +14,14 @@ lines and nothing passes through the driver:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from orderlens.schema import SALES_COLUMN_NAMES, SALES_COLUMNS
+from orderlens.schema import SALES_COLUMN_NAMES, SALES_COLUMNS, SALES_SCHEMA
 
 # One field after a leading comma: quoted (with "" for a quote), unquoted, or empty.
 _FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
@@ -159,6 +163,55 @@ def ingest_sales_files(feed: DataFrame) -> DataFrame:
     )
 
 
+def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
+    """Load the delivered files not loaded before into the sales table kept under ``root``.
+
+    Valid lines are appended to ``<root>/sales`` and invalid ones quarantined with their
+    reason in ``<root>/quarantine``, both under a new ``load_id``. The names of the files
+    taken are recorded last, in ``<root>/loaded_files``; only loads whose record exists are
+    part of the table. A run that stops before recording leaves nothing visible, and a
+    rerun skips every recorded file, so no line is ever loaded twice. Returns the lines
+    this run appended: file, line number and the 46 columns.
+    """
+    spark = feed.sparkSession
+    # A leading letter keeps the folder value a string when partitions are discovered.
+    load_id = "L" + uuid.uuid4().hex
+    done = recorded_files(spark, root)
+    fresh = feed.join(done.select("file_name").distinct(), "file_name", "left_anti")
+    parsed = parse_feed_lines(_unique_lines(fresh)).where(F.col("kind") == "data")
+    valid = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *SALES_COLUMN_NAMES)
+    rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason", "column")
+    valid.write.mode("overwrite").parquet(f"{root}/sales/load_id={load_id}")
+    rejects.write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
+    fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{root}/loaded_files/load_id={load_id}")
+    return spark.read.schema(valid.schema).parquet(f"{root}/sales/load_id={load_id}")
+
+
+# The rows of the sales table built from delivered files: source file, line number, 46 columns.
+LOADED_LINE_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())] + list(SALES_SCHEMA.fields)
+)
+
+
+def recorded_files(spark: SparkSession, root: str) -> DataFrame:
+    """(load_id, file_name) of every load recorded under ``root``; empty before the first."""
+    try:
+        return spark.read.option("basePath", f"{root}/loaded_files").parquet(f"{root}/loaded_files/load_id=*")
+    except AnalysisException:
+        return spark.createDataFrame([], "file_name string, load_id string")
+
+
+def loaded_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the recorded loads under ``root``: the sales table built by ``append_feed_files``."""
+    loads = recorded_files(spark, root).select(F.col("load_id").cast("string").alias("load_id")).distinct()
+    try:
+        lines = spark.read.option("basePath", f"{root}/sales").parquet(f"{root}/sales/load_id=*")
+    except AnalysisException:
+        return spark.createDataFrame([], LOADED_LINE_SCHEMA)
+    lines = lines.withColumn("load_id", F.col("load_id").cast("string"))
+    return lines.join(loads, "load_id", "left_semi").drop("load_id")
+
+
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """Invalid data lines with the kind of failure and the first failing column."""
     parsed = parse_feed_lines(_unique_lines(feed))

@@ -149,3 +149,21 @@ def test_replace_table_round_trip(spark, small_dirs, tmp_path):
     stored = replace_sales_table(sales, "retail_sales", database="roundtrip")
     again = replace_sales_table(sales, "retail_sales", database="roundtrip")
     assert bag(stored.collect()) == bag(sales.collect()) == bag(again.collect())
+
+
+def test_append_feed_files_loads_each_file_once(spark, small_dirs, tmp_path):
+    lines = read_table(spark, small_dirs[-1], FEED_FILES)
+    root = str(tmp_path / "load")
+    first = feed.append_feed_files(lines, root)
+    expected = bag(feed.ingest_sales_files(lines).collect())
+    assert bag(first.collect()) == expected
+    quarantined = spark.read.parquet(f"{root}/quarantine").drop("load_id")
+    assert bag(quarantined.collect()) == bag(feed.feed_rejects(lines).collect())
+
+    again = feed.append_feed_files(lines, root)
+    assert again.count() == 0
+    assert bag(feed.loaded_sales(spark, root).collect()) == expected
+
+    # A load that stopped before recording its files is not part of the table.
+    first.limit(3).write.parquet(f"{root}/sales/load_id=Lunrecorded")
+    assert bag(feed.loaded_sales(spark, root).collect()) == expected
