@@ -239,10 +239,16 @@ def _store_sales(spark: SparkSession, purpose: str, sales: DataFrame) -> tuple[s
     Returns the work folder and the stored table read back; a rerun writes a new
     database, so the stored table never mixes two runs.
     """
+    root, database = _fresh_database(spark, purpose)
+    return root, tables.replace_sales_table(sales, SALES, database=database)
+
+
+def _fresh_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """A new work folder and a database created on it."""
     root = fresh_work_dir(spark, purpose)
     database = f"{purpose}_{root.rstrip('/').rsplit('/', 1)[-1][:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/warehouse'")
-    return root, tables.replace_sales_table(sales, SALES, database=database)
+    return root, database
 
 
 def standardize_sales_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,7 +315,12 @@ def orphan_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Delivered files.
 def load_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.validated_sales_lines(_feed(spark, source_dir))
+    """Validate every delivered line, then store the typed lines as the sales table of a fresh database.
+
+    All or nothing: the first invalid line raises ``InvalidFeedError`` and nothing is written.
+    """
+    _, database = _fresh_database(spark, "load_sales_csv")
+    return feed.load_sales_csv(_feed(spark, source_dir), table=f"`{database}`.`{SALES}`")
 
 
 def ingest_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -269,9 +269,10 @@ def validated_sales_lines(feed: DataFrame) -> DataFrame:
         F.lit(" "),
         F.coalesce(F.col("column"), F.lit("")),
     )
-    # The check is part of an output column, so column pruning cannot remove it.
-    guarded = F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("string")).otherwise(F.col("order_id"))
-    return parsed.select(guarded.alias("order_id"), *SALES_COLUMN_NAMES[1:])
+    # The check is a row filter, which column pruning never removes, so even a bare
+    # count of the result fails on an invalid line.
+    check = F.coalesce(F.when(F.col("reason").isNotNull(), F.raise_error(message)).cast("boolean"), F.lit(True))
+    return parsed.where(check).select(*SALES_COLUMN_NAMES)
 
 
 def load_sales_csv(feed: DataFrame, table: str | None = None) -> DataFrame:

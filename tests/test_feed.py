@@ -133,11 +133,14 @@ def test_load_is_all_or_nothing(spark, small_dirs):
         feed.load_sales_csv(lines)
     with pytest.raises(Exception):
         feed.validated_sales_lines(lines).collect()
+    with pytest.raises(Exception):
+        feed.validated_sales_lines(lines).count()
     header = ",".join(SALES_COLUMN_NAMES)
     good = ",".join(_good_line())
     delivered = [("a.csv", 1, header), ("a.csv", 2, good), ("a.csv", 1, header), ("a.csv", 2, good)]
     loaded = feed.load_sales_csv(_feed_frame(spark, delivered))
     assert loaded.columns == SALES_COLUMN_NAMES and loaded.count() == 2
+    assert feed.validated_sales_lines(_feed_frame(spark, delivered)).count() == 2
     assert feed.ingest_sales_files(_feed_frame(spark, delivered)).count() == 1
 
 
