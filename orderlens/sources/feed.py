@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,11 +179,18 @@ def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
     load_id = "L" + uuid.uuid4().hex
     done = recorded_files(spark, root)
     fresh = feed.join(done.select("file_name").distinct(), "file_name", "left_anti")
-    parsed = parse_feed_lines(_unique_lines(fresh)).where(F.col("kind") == "data")
-    valid = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *SALES_COLUMN_NAMES)
-    rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason", "column")
-    valid.write.mode("overwrite").parquet(f"{root}/sales/load_id={load_id}")
-    rejects.write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
+    # Both writes read one parsed copy of the lines; a lost executor's share is re-parsed
+    # from the lineage.
+    parsed = parse_feed_lines(_unique_lines(fresh)).where(F.col("kind") == "data").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *SALES_COLUMN_NAMES)
+        rejects = parsed.where(F.col("reason").isNotNull()).select(
+            "file_name", "line_no", "line_text", "reason", "column"
+        )
+        valid.write.mode("overwrite").parquet(f"{root}/sales/load_id={load_id}")
+        rejects.write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
+    finally:
+        parsed.unpersist()
     fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{root}/loaded_files/load_id={load_id}")
     return spark.read.schema(valid.schema).parquet(f"{root}/sales/load_id={load_id}")
 
