@@ -170,3 +170,10 @@ def test_append_feed_files_loads_each_file_once(spark, small_dirs, tmp_path):
     # A load that stopped before recording its files is not part of the table.
     first.limit(3).write.parquet(f"{root}/sales/load_id=Lunrecorded")
     assert bag(feed.loaded_sales(spark, root).collect()) == expected
+
+
+def test_loaded_sales_is_empty_before_the_first_load(spark, tmp_path):
+    empty = feed.loaded_sales(spark, str(tmp_path / "nothing_loaded"))
+    assert empty.columns == ["file_name", "line_no", *SALES_COLUMN_NAMES]
+    assert empty.count() == 0
+    assert feed.recorded_files(spark, str(tmp_path / "nothing_loaded")).count() == 0
