@@ -42,7 +42,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, with the bytes of the text that each token stands for."""
-    return docs.select("doc_id", encode_pieces(F.col("text"), piece_model(spark)).alias("e")).select("doc_id", "e.*")
+    return encode_pieces(docs, piece_model(spark))
 
 
 STAGES = [

@@ -149,7 +149,7 @@ def _features_udf(lexicon: tuple[str, ...], weights: tuple[float, ...] | None, t
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         matcher, known = TermMatcher(lexicon), {}
         for batch in batches:
-            if len(known) > 500_000:
+            if len(known) > 200_000:
                 known = {}
             rows = [text_features(value or "", matcher, known) for value in batch]
             if weights is None:
