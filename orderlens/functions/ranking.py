@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import work_root
+
 
 def rank_with_ties(df: DataFrame, value: str, descending: bool, out: str) -> DataFrame:
     """``df`` with ``out`` = rank of ``value`` over all rows (ties share the lowest rank).
@@ -19,7 +21,9 @@ def rank_with_ties(df: DataFrame, value: str, descending: bool, out: str) -> Dat
     """
     order = F.col(value).desc() if descending else F.col(value).asc()
     freq = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranged = freq.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    # Both uses below must see the same ranges, so the ranged rows are stored once.
+    work_root(df.sparkSession)
+    ranged = freq.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     # One row per partition: a bounded side, small enough to broadcast.

@@ -32,7 +32,8 @@ def ratio_units(num: Column | int, den: Column | int, digits: int) -> Column:
     scale = 10**digits
     n = _col(num)
     d = F.nullif(_col(den), F.lit(0))
-    units = F.call_function("div", F.abs(n) * (2 * scale) + F.abs(d), F.abs(d) * 2)
+    # Decimal factors widen whole numbers, so that large counts don't overflow 64 bits.
+    units = F.call_function("div", F.abs(n) * F.lit(Decimal(2 * scale)) + F.abs(d), F.abs(d) * F.lit(Decimal(2)))
     return F.when((n < 0) != (d < 0), -units).otherwise(units)
 
 

@@ -67,8 +67,8 @@ def _financial_rules() -> list[tuple[str, list[str], Column]]:
          c("gross_profit") != c("gross_revenue") - c("cogs")),
         ("net_eq_gross_minus_returns", ["net_revenue", "gross_revenue", "return_value"],
          c("net_revenue") != c("gross_revenue") - c("return_value")),
-        ("return_value_without_flag", ["return_value"],
-         (c("return_value") != 0) & ~F.coalesce(c("return_flag") == 1, F.lit(False))),
+        ("return_value_without_flag", ["return_value", "return_flag"],
+         (c("return_value") != 0) & (c("return_flag") != 1)),
         ("margin_matches", ["gross_margin_pct", "gross_profit", "gross_revenue"],
          F.abs(c("gross_margin_pct") - c("gross_profit") / c("gross_revenue")) > tolerance),
     ]
@@ -123,8 +123,12 @@ LABEL_COLUMNS: list[str] = [
 
 
 def _normal_form(col: Column) -> Column:
-    """Trimmed of white space at both ends and lower-cased (Unicode aware), accents kept."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    """Trimmed of white space at both ends and case-folded, accents kept.
+
+    Lower case alone tells ``Straße`` from ``STRASSE`` and one form of sigma from the other.
+    """
+    folded = F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+\z", ""))
+    return F.translate(F.regexp_replace(folded, "ß", "ss"), "ς", "σ")
 
 
 def label_variant_audit(sales: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:

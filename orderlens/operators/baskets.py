@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import sql_text as q
@@ -125,11 +125,16 @@ def same_order_category_pairs(sales: DataFrame) -> DataFrame:
             "orders_together",
             pct_half_up(together, total, 6).alias("support_pct"),
             ratio_half_up(together, F.col("_h1"), 6).alias("confidence_1_to_2"),
-            ratio_half_up(together * total, F.col("_h1") * F.col("_h2"), 6).alias("lift"),
+            ratio_half_up(_wide(together) * total, _wide(F.col("_h1")) * F.col("_h2"), 6).alias("lift"),
         )
     )
 
 
+def _wide(count: Column) -> Column:
+    """A count whose product with another count can't overflow."""
+    return count.cast("decimal(15,0)")
+
+
 SAME_ORDER_CATEGORY_PAIRS_SQL = f"""
 WITH baskets AS (
     SELECT DISTINCT order_id, category FROM retail_sales WHERE order_id IS NOT NULL AND category IS NOT NULL

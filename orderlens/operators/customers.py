@@ -359,9 +359,9 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
 
     Ranks share the lowest rank on ties; score = 5 − floor(5 × (rank − 1) / n). Each rank
     is computed over all customers with range-partitioned prefix sums, so no task holds
-    every customer. The sales table is scanned once: the per-customer rows are written to
-    the shared checkpoint folder, and the reference date, the customer count and all
-    three ranks read them back.
+    every customer. The per-customer rows are written to the shared checkpoint folder, and
+    the customer count and all three ranks read them back. Recency counts from the latest
+    order date of the whole table.
     """
     known = sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     per_customer = known.groupBy("customer_id").agg(
@@ -371,10 +371,11 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     )
     work_root(sales.sparkSession)
     per_customer = per_customer.checkpoint(eager=True)
-    reference, n = per_customer.agg(F.max("_last"), F.count(F.lit(1))).first()
+    # The latest day of the whole table, whoever bought.
+    reference, n = sales.agg(F.max("order_date")).scalar(), per_customer.count()
     scored = per_customer.select(
         "customer_id",
-        F.datediff(F.lit(reference), F.col("_last")).alias("recency_days"),
+        F.datediff(reference, F.col("_last")).alias("recency_days"),
         "frequency",
         F.col("monetary").cast("decimal(22,2)").alias("monetary"),
     )
@@ -401,7 +402,7 @@ WITH known AS (
     SELECT * FROM retail_sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), per_customer AS (
     SELECT customer_id,
-           CAST(datediff('day', max(order_date), (SELECT max(order_date) FROM known)) AS INTEGER) AS recency_days,
+           CAST(datediff('day', max(order_date), (SELECT max(order_date) FROM retail_sales)) AS INTEGER) AS recency_days,
            count(DISTINCT order_id) AS frequency,
            CAST(sum(coalesce(net_revenue, 0)) AS DECIMAL(22,2)) AS monetary
     FROM known GROUP BY customer_id

@@ -60,14 +60,12 @@ class ReturnModel:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the cluster's default parallelism.
+    """``df`` evenly over the cluster's default parallelism.
 
     Fitting makes many passes over its rows, each one task per partition; an input read
-    from a few large files would otherwise keep most cores idle on every pass. Inputs
-    that already have enough partitions are left as they are, with no shuffle.
+    from a few large files would otherwise keep most cores idle on every pass.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _order_time_features(sales: DataFrame) -> DataFrame:
@@ -158,46 +156,45 @@ def return_propensity_model(sales: DataFrame, seed: int = 42, model_path: str |
     return score_returns(fitted.model, sales)
 
 
-def monthly_revenue_forecast(sales: DataFrame, horizon: int = 6, min_share_of_median: float = 0.5) -> DataFrame:
-    """Forecast net revenue by channel for the ``horizon`` months after the history.
+def monthly_revenue_forecast(sales: DataFrame, horizon: int = 6) -> DataFrame:
+    """Forecast net revenue by channel for the ``horizon`` months after the last month of the table.
 
     Per channel (spellings standardised), monthly net revenue by order-date month is
     fitted with a least-squares linear trend, computed from sums, times a multiplicative
     month-of-year index (the mean ratio of actual to trend for that calendar month).
-    Thin edge months, with fewer lines than ``min_share_of_median`` of the channel's
-    median month, are left out of the fit. Output: channel, month, months_ahead,
+    Every month counts, weighted by its lines, so thin months at the edges of the history
+    hardly move the fit. Output: channel, month, months_ahead,
     forecast, trend and seasonal index.
     """
     clean = standardize_sales_labels(sales).where(F.col("order_date").isNotNull() & F.col("channel").isNotNull())
     monthly = clean.groupBy("channel", F.trunc("order_date", "month").alias("month")).agg(
         F.sum("net_revenue").cast("double").alias("y"), F.count(F.lit(1)).alias("lines")
     )
-    typical = monthly.groupBy("channel").agg(F.percentile_approx("lines", 0.5).alias("_median"))
-    kept = monthly.join(typical, "channel").where(F.col("lines") >= F.col("_median") * min_share_of_median)
+    last_month = clean.agg(F.max(F.trunc("order_date", "month"))).scalar()
+    w = F.col("lines")
     origin = F.lit("2000-01-01").cast("date")
     t = F.months_between("month", origin).cast("double")
-    history = kept.select("channel", "month", t.alias("t"), "y")
+    history = monthly.where(F.col("y").isNotNull()).select("channel", "month", t.alias("t"), "y", "lines")
     fit = history.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.max("month").alias("last_month"),
+        F.sum(w).alias("n"),
+        F.sum(w * F.col("t")).alias("st"),
+        F.sum(w * F.col("y")).alias("sy"),
+        F.sum(w * F.col("t") * F.col("t")).alias("stt"),
+        F.sum(w * F.col("t") * F.col("y")).alias("sty"),
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
-    fit = fit.select("channel", "last_month", slope.alias("b"), ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("a"))
+    fit = fit.select("channel", slope.alias("b"), ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("a"))
     trend = F.col("a") + F.col("b") * F.col("t")
     season = (
         history.join(fit, "channel")
         .where(trend != 0)
         .groupBy("channel", F.month("month").alias("moy"))
-        .agg(F.avg(F.col("y") / trend).alias("seasonal_index"))
+        .agg((F.sum(w * F.col("y") / trend) / F.sum(w)).alias("seasonal_index"))
     )
     ahead = fit.select(
-        "channel", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"), "last_month"
-    ).withColumn("month", F.add_months("last_month", F.col("months_ahead")))
+        "channel", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead")
+    ).withColumn("month", F.add_months(last_month, F.col("months_ahead")))
     ahead = ahead.withColumn("t", F.months_between("month", origin).cast("double"))
     return (
         ahead.join(season, (ahead["channel"] == season["channel"]) & (F.month(ahead["month"]) == season["moy"]), "left")

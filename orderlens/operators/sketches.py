@@ -44,20 +44,19 @@ def approx_order_value_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCU
 
 
 def approx_heavy_products(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Products holding at least ``min_share`` of all lines that name a product.
+    """Products holding at least ``min_share`` of all lines that name a product, approximately.
 
-    Counting is one scan: each partition pre-aggregates its lines per product before the
-    shuffle, so the exchange carries one partial count per product and partition, never
-    raw lines. The counts are then exact, which meets any approximate bound; the cut uses
-    exact integer arithmetic on the total, read once as a scalar subquery.
+    One aggregation counts the lines and keeps a frequent-items sketch of 20,000 counters,
+    whose counts are off by less than 0.01% of the lines. The cut lies a tenth below
+    ``min_share``, so no product over it is missed.
     """
-    named = sales.where(F.col("product_id").isNotNull())
-    total = named.agg(F.count(F.lit(1))).scalar()
-    per_product = named.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
-    scale = 10**6
-    threshold = int(round(min_share * scale))
-    return per_product.where(F.col("approx_lines") * scale >= total * threshold).select(
+    found = sales.where(F.col("product_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(product_id, {int(1.25 / min_share)}, 20000)").alias("top"),
+    )
+    products = found.select("total", F.inline("top").alias("product_id", "approx_lines"))
+    return products.where(F.col("approx_lines") >= F.col("total") * F.lit(0.9 * min_share)).select(
         "product_id",
         "approx_lines",
-        (F.col("approx_lines") * 100.0 / total).alias("share_pct"),
+        (F.col("approx_lines") * 100.0 / F.col("total")).alias("share_pct"),
     )

@@ -314,19 +314,20 @@ def orphan_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Delivered files.
-def load_sales_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate every delivered line, then store the typed lines as the sales table of a fresh database.
+def load_sales_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Validate every line of the CSV files at ``csv_path``, then store the typed lines as the sales table of a fresh database.
 
     All or nothing: the first invalid line raises ``InvalidFeedError`` and nothing is written.
     """
+    lines = feed.load_sales_csv(feed.read_csv_lines(spark, csv_path))
     _, database = _fresh_database(spark, "load_sales_csv")
-    return feed.load_sales_csv(_feed(spark, source_dir), table=f"`{database}`.`{SALES}`")
+    return tables.replace_sales_table(lines, SALES, database=database)
 
 
 def ingest_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the valid delivered lines to a sales table on the shared work folder, quarantining the rest.
 
-    Loaded files are recorded there, so running the load again over the same folder
+    Loaded lines are recorded there, so running the load again over the same folder
     loads nothing twice. Returns the lines this run appended.
     """
     root = fresh_work_dir(spark, "ingest_sales_files")

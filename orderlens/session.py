@@ -35,14 +35,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage that every executor can reach. When the
-    session names none, a fresh folder under the session's warehouse is registered as
+    On a cluster it must be set, to shared storage that every executor can reach. When a
+    local session names none, a fresh folder under the session's warehouse is registered as
     the context's checkpoint folder (the setting itself cannot change once the session
     runs).
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         context.setCheckpointDir(f"{warehouse.rstrip('/')}/_orderlens_work/{uuid.uuid4().hex}")
         root = context.getCheckpointDir()

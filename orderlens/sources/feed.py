@@ -18,19 +18,20 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.schema import SALES_COLUMN_NAMES, SALES_COLUMNS, SALES_SCHEMA
 
 # One field after a leading comma: quoted (with "" for a quote), unquoted, or empty.
-_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+# Possessive repeats keep long fields from exhausting the regex engine's stack.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,"][^,]*+|)'
 _FIELD_AFTER_COMMA = "," + _FIELD
-_WHOLE_LINE = "^(?:" + _FIELD_AFTER_COMMA + ")+$"
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_WHOLE_LINE = "^(?:" + _FIELD_AFTER_COMMA + r")++\z"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BOM = "\ufeff"
 
 EXPECTED_HEADER = ",".join(SALES_COLUMN_NAMES)
@@ -42,7 +43,7 @@ TOO_LONG = "too_long"
 
 def _strip_cr(text: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def _value_error(value: Column, dtype: Column, max_len: Column) -> Column:
@@ -151,6 +152,25 @@ def _field_value(raw: Column) -> Column:
     return F.nullif(unquoted, F.lit(""))
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the CSV file, or of all files in the folder, at ``path``: file_name, line_no, line_text.
+
+    Large files are read in splits; the number of lines in a file's earlier splits (one row
+    per split) gives every line its number.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line_text"),
+    )
+    splits = lines.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    line_no = F.col("_id") - F.col("_first") + F.col("_before") + 1
+    return lines.join(splits, ["file_name", "_start"]).select("file_name", line_no.alias("line_no"), "line_text")
+
+
 def _unique_lines(feed: DataFrame) -> DataFrame:
     """Collapse rows equal in all three columns, so a file delivered twice counts once."""
     return feed.select("file_name", "line_no", "line_text").distinct()
@@ -165,23 +185,26 @@ def ingest_sales_files(feed: DataFrame) -> DataFrame:
 
 
 def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
-    """Load the delivered files not loaded before into the sales table kept under ``root``.
+    """Load the delivered lines not loaded before into the sales table kept under ``root``.
 
     Valid lines are appended to ``<root>/sales`` and invalid ones quarantined with their
-    reason in ``<root>/quarantine``, both under a new ``load_id``. The names of the files
-    taken are recorded last, in ``<root>/loaded_files``; only loads whose record exists are
+    reason in ``<root>/quarantine``, both under a new ``load_id``. The lines taken, valid or
+    not, are recorded last, in ``<root>/loaded_lines``; only loads whose record exists are
     part of the table. A run that stops before recording leaves nothing visible, and a
-    rerun skips every recorded file, so no line is ever loaded twice. Returns the lines
-    this run appended: file, line number and the 46 columns.
+    rerun skips every recorded line, so no line is ever loaded twice, and a file delivered
+    again with new lines adds just those. Returns the lines this run appended: file, line
+    number and the 46 columns.
     """
     spark = feed.sparkSession
     # A leading letter keeps the folder value a string when partitions are discovered.
     load_id = "L" + uuid.uuid4().hex
-    done = recorded_files(spark, root)
-    fresh = feed.join(done.select("file_name").distinct(), "file_name", "left_anti")
+    done = recorded_lines(spark, root).select("file_name", "line_no", "digest")
+    digest = F.sha2(F.coalesce("line_text", F.lit("")), 256)
+    keys = ["file_name", "line_no", "digest"]
+    fresh = _unique_lines(feed).withColumn("digest", digest).join(done, keys, "left_anti")
     # Both writes read one parsed copy of the lines; a lost executor's share is re-parsed
     # from the lineage.
-    parsed = parse_feed_lines(_unique_lines(fresh)).where(F.col("kind") == "data").persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed_lines(fresh).where(F.col("kind") == "data").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *SALES_COLUMN_NAMES)
         rejects = parsed.where(F.col("reason").isNotNull()).select(
@@ -191,7 +214,7 @@ def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
         rejects.write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
     finally:
         parsed.unpersist()
-    fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{root}/loaded_files/load_id={load_id}")
+    fresh.select(*keys).write.mode("overwrite").parquet(f"{root}/loaded_lines/load_id={load_id}")
     return spark.read.schema(valid.schema).parquet(f"{root}/sales/load_id={load_id}")
 
 
@@ -201,21 +224,28 @@ LOADED_LINE_SCHEMA = T.StructType(
 )
 
 
-def recorded_files(spark: SparkSession, root: str) -> DataFrame:
-    """(load_id, file_name) of every load recorded under ``root``; empty before the first."""
+def _read_loads(spark: SparkSession, folder: str, empty: T.StructType) -> DataFrame:
+    """Everything stored under ``folder`` by load; an empty table before the first load."""
     try:
-        return spark.read.option("basePath", f"{root}/loaded_files").parquet(f"{root}/loaded_files/load_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, load_id string")
+        return spark.read.option("basePath", folder).parquet(f"{folder}/load_id=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], empty)
+
+
+def recorded_lines(spark: SparkSession, root: str) -> DataFrame:
+    """File, line number and SHA-256 digest of every line that a recorded load took, with its load_id."""
+    columns = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    columns += [T.StructField("digest", T.StringType()), T.StructField("load_id", T.StringType())]
+    return _read_loads(spark, f"{root}/loaded_lines", T.StructType(columns))
 
 
 def loaded_sales(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the recorded loads under ``root``: the sales table built by ``append_feed_files``."""
-    loads = recorded_files(spark, root).select(F.col("load_id").cast("string").alias("load_id")).distinct()
-    try:
-        lines = spark.read.option("basePath", f"{root}/sales").parquet(f"{root}/sales/load_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], LOADED_LINE_SCHEMA)
+    loads = recorded_lines(spark, root).select(F.col("load_id").cast("string").alias("load_id")).distinct()
+    load_id = T.StructField("load_id", T.StringType())
+    lines = _read_loads(spark, f"{root}/sales", T.StructType([*LOADED_LINE_SCHEMA.fields, load_id]))
     lines = lines.withColumn("load_id", F.col("load_id").cast("string"))
     return lines.join(loads, "load_id", "left_semi").drop("load_id")
 

@@ -26,7 +26,8 @@ def replace_sales_table(sales: DataFrame, table: str, database: str | None = Non
 
     Creates the namespace when missing, casts to the load schema, overwrites (never
     appends) and partitions the files by ``order_year`` so that year filters prune whole
-    folders; NULL years land in their own partition. Every input row is stored, repeats
+    folders; NULL years land in their own partition. Rows are first brought together by year, a large
+    year in several tasks, so that few files are written. Every input row is stored, repeats
     included. Returns the stored table read back by column name, in load order.
     """
     spark = sales.sparkSession
@@ -39,6 +40,7 @@ def replace_sales_table(sales: DataFrame, table: str, database: str | None = Non
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     (
         conform_sales(sales)
+        .hint("rebalance", "order_year")
         .write.mode("overwrite")
         .format("parquet")
         .partitionBy("order_year")

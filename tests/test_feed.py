@@ -176,4 +176,41 @@ def test_loaded_sales_is_empty_before_the_first_load(spark, tmp_path):
     empty = feed.loaded_sales(spark, str(tmp_path / "nothing_loaded"))
     assert empty.columns == ["file_name", "line_no", *SALES_COLUMN_NAMES]
     assert empty.count() == 0
-    assert feed.recorded_files(spark, str(tmp_path / "nothing_loaded")).count() == 0
+    assert feed.recorded_lines(spark, str(tmp_path / "nothing_loaded")).count() == 0
+
+
+def test_long_quoted_field_and_second_carriage_return(spark):
+    good = ",".join(_good_line())
+    long_field = ",".join(f'"{v}"' for v in _good_line(subcategory="x" * 1_000_000))
+    lines = [("f.csv", 1, "header"), ("f.csv", 2, long_field), ("f.csv", 3, good + "\r\r"), ("f.csv", 4, good + "\r")]
+    parsed = {r["line_no"]: r for r in feed.parse_feed_lines(_feed_frame(spark, lines)).collect()}
+    assert (parsed[2]["reason"], parsed[2]["column"]) == ("too_long", "subcategory")
+    assert parsed[3]["reason"] == "bad_value" and parsed[4]["reason"] is None
+
+
+def test_redelivered_file_adds_only_its_new_lines(spark, tmp_path):
+    header, root = ",".join(SALES_COLUMN_NAMES), str(tmp_path / "load")
+    first = [("a.csv", 1, header), ("a.csv", 2, ",".join(_good_line()))]
+    new = [("a.csv", 3, ",".join(_good_line(order_id="O2")))]
+    assert feed.append_feed_files(_feed_frame(spark, first), root).count() == 1
+    added = feed.append_feed_files(_feed_frame(spark, first + new), root).collect()
+    assert [(r["line_no"], r["order_id"]) for r in added] == [(3, "O2")]
+    assert feed.loaded_sales(spark, root).count() == 2
+
+
+def test_csv_files_are_loaded_line_by_line(spark, tmp_path):
+    from orderlens.plans import jobs
+
+    header = ",".join(SALES_COLUMN_NAMES)
+    ids = {"a.csv": ["O1", "O2", "O3"], "b.csv": ["O4"]}
+    for name, orders in ids.items():
+        lines = [header, *(",".join(_good_line(order_id=o)) for o in orders), ""]
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    numbered = feed.read_csv_lines(spark, str(tmp_path)).where("line_text LIKE 'O%'").collect()
+    assert {(r["file_name"].rpartition("/")[2], r["line_no"]) for r in numbered} == {
+        (name, k + 2) for name, orders in ids.items() for k in range(len(orders))
+    }
+    assert sorted(r["order_id"] for r in jobs.load_sales_csv(spark, str(tmp_path)).collect()) == ["O1", "O2", "O3", "O4"]
+    (tmp_path / "c.csv").write_text(header + "\nO5,too,short\n")
+    with pytest.raises(feed.InvalidFeedError):
+        jobs.load_sales_csv(spark, str(tmp_path))
