@@ -92,13 +92,12 @@ def apply_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
     )
     has_pay = F.col("_pay").isNotNull()
     has_ret = F.col("_ret").isNotNull()
-    return_value = F.when(has_ret, F.col("_ret")["value"]).otherwise(F.col("return_value"))
     replaced = {
         "payment_status": F.when(has_pay, F.col("_pay")["v"]).otherwise(F.col("payment_status")),
         "return_flag": F.when(has_ret, F.col("_ret")["flag"]).otherwise(F.col("return_flag")),
         "return_reason": F.when(has_ret, F.col("_ret")["reason"]).otherwise(F.col("return_reason")),
-        "return_value": return_value,
-        "net_revenue": F.when(has_ret, F.col("gross_revenue") - return_value).otherwise(F.col("net_revenue")),
+        "return_value": F.when(has_ret, F.col("_ret")["value"]).otherwise(F.col("return_value")),
+        "net_revenue": _corrected_net_revenue(),
     }
     merged = joined.select(
         *[
@@ -109,6 +108,55 @@ def apply_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
     return merged.unionByName(unkeyed.select(*SALES_COLUMN_NAMES))
 
 
+def _corrected_net_revenue() -> Column:
+    """Net revenue of a sales row joined with its line's latest changes."""
+    corrected = F.col("gross_revenue") - F.col("_ret")["value"]
+    return F.when(F.col("_ret").isNotNull(), corrected).otherwise(F.col("net_revenue"))
+
+
+def monthly_revenue_restatement(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """Net revenue of each stored month before and after all corrections, with the rows that changed.
+
+    Every stored (order_year, order_month) has a row, NULLs included; a month that no
+    correction touches is restated by 0. NULL revenue counts as 0 in the sums, but a row
+    whose revenue turns into or from NULL is a revised one. Only months leave the join, and
+    rows without a line id bypass it.
+    """
+    months, money = ["order_year", "order_month"], "decimal(12,2)"
+    latest = latest_changes(changes).select("order_line_id", F.col("_last")["kind"].alias("_kind"), "_ret")
+    keyed = sales.where(F.col("order_line_id").isNotNull()).join(latest, "order_line_id", "left")
+    unkeyed = sales.where(F.col("order_line_id").isNull())
+    before = F.col("net_revenue").alias("before")
+    rows = keyed.select(
+        *months,
+        before,
+        _corrected_net_revenue().cast(money).alias("after"),
+        F.col("_kind").eqNullSafe(DELETE).alias("deleted"),
+    ).unionByName(unkeyed.select(*months, before, F.col("net_revenue").alias("after"), F.lit(False).alias("deleted")))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(22,2)")
+
+    revised = ~F.col("deleted") & ~F.col("before").eqNullSafe(F.col("after"))
+    return (
+        rows.groupBy(*months)
+        .agg(
+            total(F.col("before")).alias("stored_net_revenue"),
+            total(F.when(~F.col("deleted"), F.col("after"))).alias("corrected_net_revenue"),
+            F.count_if("deleted").alias("deleted_rows"),
+            F.count_if(revised).alias("revised_rows"),
+        )
+        .select(
+            *months,
+            "stored_net_revenue",
+            "corrected_net_revenue",
+            (F.col("corrected_net_revenue") - F.col("stored_net_revenue")).cast("decimal(22,2)").alias("restatement"),
+            "deleted_rows",
+            "revised_rows",
+        )
+    )
+
+
 def line_state_as_of(sales: DataFrame, changes: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The sales table as it stood at ``as_of`` (UTC): only corrections made by then are applied.
 

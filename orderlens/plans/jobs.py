@@ -21,11 +21,12 @@ from orderlens.operators import (
     products,
     quality,
     payments,
+    retention,
     returns,
     sketches,
     trends,
 )
-from orderlens.plans import publish
+from orderlens.plans import publish, refresh, star_schema
 from orderlens.schema import conform_sales
 from orderlens.session import fresh_work_dir
 from orderlens.sources import feed, tables
@@ -313,6 +314,24 @@ def orphan_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return corrections.orphan_line_changes(_sales(spark, source_dir), _changes(spark, source_dir))
 
 
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return corrections.monthly_revenue_restatement(_sales(spark, source_dir), _changes(spark, source_dir))
+
+
+def nightly_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales table with delivered lines, corrections and standard labels, stored in a fresh database."""
+    root, database = _fresh_database(spark, "nightly_sales_refresh")
+    return refresh.refresh_sales(
+        _sales(spark, source_dir), _feed(spark, source_dir), _changes(spark, source_dir), database, root
+    )
+
+
+def sales_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sales table as facts and dimensions in a fresh database; returns them joined again."""
+    _, database = _fresh_database(spark, "sales_star_schema")
+    return star_schema.store_star_schema(_sales(spark, source_dir), database)
+
+
 # Delivered files.
 def load_sales_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Validate every line of the CSV files at ``csv_path``, then store the typed lines as the sales table of a fresh database.
@@ -410,6 +429,28 @@ def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.customer_value_clusters(_sales(spark, source_dir))
 
 
+def repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every customer's chance to buy again; the model and its held-out AUC are stored in the work folder."""
+    root, sales = fresh_work_dir(spark, "repurchase_propensity"), _sales(spark, source_dir)
+    model = retention.train_repurchase_model(sales)
+    if model is not None:
+        model.save(f"{root}/model")
+    scores = retention.score_repurchase(model, sales)
+    auc = retention.repurchase_auc(scores, sales)
+    spark.createDataFrame([(auc,)], "held_out_auc double").write.json(f"{root}/metrics")
+    return scores
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten new products for every customer; their hits in the following months are stored beside them."""
+    root, sales = fresh_work_dir(spark, "product_recommendations"), _sales(spark, source_dir)
+    retention.product_recommendations(sales).write.parquet(f"{root}/recommendations")
+    recommended = spark.read.parquet(f"{root}/recommendations")
+    hits = retention.recommendation_hits(recommended, sales)
+    spark.createDataFrame([(hits,)], "hits long").write.json(f"{root}/metrics")
+    return recommended
+
+
 # Publishing.
 def publish_report_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store every sales report as a table in a fresh database on the shared work folder."""
