@@ -103,17 +103,21 @@ def _classifier() -> LogisticRegression:
 
 def train_return_model(
     sales: DataFrame, train_years: tuple[int, int] = (2019, 2023), score_year: int = 2024, seed: int = 42,
-    model_path: str | None = None,
+    model_path: str | None = None, max_rows: int = 5_000_000,
 ) -> ReturnModel:
     """Fit the return-propensity model on lines of ``train_years`` and measure it on ``score_year``.
 
-    The fitted pipeline is saved to ``model_path`` when given, for later scoring.
+    At most about ``max_rows`` lines are learned from, chosen by a hash of the line and
+    ``seed``, since more hardly change the few hundred weights; every line is scored. The
+    fitted pipeline is saved to ``model_path`` when given, for later scoring.
     """
     features = _order_time_features(sales)
     lo, hi = train_years
     train = features.where(F.col("order_year").between(lo, hi) & F.col("return_flag").isNotNull()).withColumn(
         "label", (F.col("return_flag") == 1).cast("double")
     )
+    share = min(1.0, max_rows / max(train.count(), 1))
+    train = train.where(F.pmod(F.xxhash64(F.lit(seed), *train.columns), F.lit(1_000_000)) < int(share * 1_000_000))
     # Index and scale over one computed copy of the rows, then iterate over one copy of
     # just the assembled vectors, instead of re-reading the table on every pass. A lost
     # executor's share is recomputed from the lineage.

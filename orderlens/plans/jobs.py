@@ -343,13 +343,13 @@ def load_sales_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     return tables.replace_sales_table(lines, SALES, database=database)
 
 
-def ingest_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_sales_files(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Append the valid delivered lines to a sales table on the shared work folder, quarantining the rest.
 
-    Loaded lines are recorded there, so running the load again over the same folder
+    Loaded lines are recorded there, so running the load again with the same ``root``
     loads nothing twice. Returns the lines this run appended.
     """
-    root = fresh_work_dir(spark, "ingest_sales_files")
+    root = root or fresh_work_dir(spark, "ingest_sales_files")
     return feed.append_feed_files(_feed(spark, source_dir), root)
 
 
@@ -361,38 +361,39 @@ def feed_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.feed_file_summary(_feed(spark, source_dir))
 
 
-# Streaming jobs: each run consumes everything available now into a fresh work folder.
-def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_work_dir(spark, "stream_monthly_revenue")
+# Streaming jobs: each run consumes everything available now. A run given the ``root`` of an earlier one
+# goes on where that one stopped; without it, the job starts in a fresh work folder.
+def stream_monthly_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_work_dir(spark, "stream_monthly_revenue")
     return streaming.stream_monthly_revenue(conform_sales(stream_table(spark, source_dir, SALES)), root)
 
 
-def stream_daily_state_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_work_dir(spark, "stream_daily_state_revenue")
+def stream_daily_state_revenue(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_work_dir(spark, "stream_daily_state_revenue")
     return streaming.stream_daily_state_revenue(conform_sales(stream_table(spark, source_dir, SALES)), root)
 
 
-def stream_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_work_dir(spark, "stream_payment_status")
+def stream_payment_status(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_work_dir(spark, "stream_payment_status")
     return streaming.stream_payment_status(
         _sales(spark, source_dir), stream_table(spark, source_dir, LINE_CHANGES), root
     )
 
 
-def stream_line_changes_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_work_dir(spark, "stream_line_changes_merge")
+def stream_line_changes_merge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_work_dir(spark, "stream_line_changes_merge")
     return streaming.stream_line_changes_merge(
         _sales(spark, source_dir), stream_table(spark, source_dir, LINE_CHANGES), root
     )
 
 
-def stream_change_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_work_dir(spark, "stream_change_windows")
+def stream_change_windows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_work_dir(spark, "stream_change_windows")
     return streaming.stream_change_windows(stream_table(spark, source_dir, LINE_CHANGES), root)
 
 
-def stream_feed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = fresh_work_dir(spark, "stream_feed_ingest")
+def stream_feed_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or fresh_work_dir(spark, "stream_feed_ingest")
     return streaming.stream_feed_ingest(stream_table(spark, source_dir, FEED_FILES), root)
 
 

@@ -8,20 +8,20 @@ key across the log. Stopping and restarting a job at any point resumes from its
 checkpoint without losing or double-counting input.
 
 State is bounded by the number of groups (months, days × states, hours × sources ×
-kinds, lines); nothing is held per raw row except the de-duplication keys of
-correction messages and delivered lines, which re-sent copies require.
+kinds, lines); nothing is held per raw row except the ids of correction messages and
+the digests of delivered lines, which re-sent copies require.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators import corrections
 from orderlens.schema import SALES_COLUMN_NAMES, SALES_SCHEMA
 from orderlens.sources import feed
-from orderlens.streaming.batch_log import hour_start, latest_rows, read_log, run_to_completion, write_batch
+from orderlens.streaming.batch_log import batch_path, hour_start, latest_rows, read_log, run_to_completion, write_batch
 
 MONEY_SUM = T.DecimalType(22, 2)
 
@@ -146,28 +146,67 @@ def stream_payment_status(sales: DataFrame, changes_stream: DataFrame, root: str
     return corrections.payment_status_from(sales, _current_latest(sales.sparkSession, root))
 
 
-def stream_line_changes_merge(sales: DataFrame, changes_stream: DataFrame, root: str) -> DataFrame:
-    """Apply correction messages as they stream in, rewriting the merged sales table after each batch.
+_YEARS_SCHEMA = T.StructType([T.StructField("order_year", T.IntegerType())])
+
 
-    The merged table of batch n is ``<root>/merged/batch_id=n``; the returned rows are the
-    latest one, equal to ``apply_line_changes`` over every message consumed so far.
+def stream_line_changes_merge(sales: DataFrame, changes_stream: DataFrame, root: str) -> DataFrame:
+    """Apply correction messages to the stored sales table as they stream in.
+
+    Each batch rewrites only the order years that hold a line it corrects, as
+    ``<root>/merged/batch_id=n``, and then lists these years in ``<root>/merged_years``; all
+    other years stay as they are. A batch carries the full latest state of every line it
+    names, so earlier batches are not read again. The returned rows equal
+    ``apply_line_changes`` over every message consumed so far. ``sales`` is the table before
+    any correction and must be the same at every restart. Superseded years stay on disk.
     """
     spark = sales.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, "latest", batch_id)
-        merged = corrections.apply_latest(sales, _current_latest(spark, root))
-        write_batch(merged, root, "merged", batch_id)
+        latest = spark.read.schema(_LATEST_SCHEMA).parquet(batch_path(root, "latest", batch_id))
+        years = sales.join(latest, "order_line_id", "left_semi").select("order_year").distinct()
+        touched = [row["order_year"] for row in years.collect()]  # one row per order year
+        if not touched:
+            return
+        merged = merged_sales_result(sales, root, before_batch=batch_id).where(_in_years(touched))
+        keyed = F.col("order_line_id").isNotNull()
+        others = merged.where(keyed).join(latest, "order_line_id", "left_anti").select(*SALES_COLUMN_NAMES)
+        corrected = sales.where(_in_years(touched)).join(latest, "order_line_id", "left_semi")
+        rewritten = (
+            merged.where(~keyed)
+            .unionByName(others)
+            .unionByName(corrections.apply_latest(corrected.select(*SALES_COLUMN_NAMES), latest))
+        )
+        write_batch(rewritten.hint("rebalance", "order_year"), root, "merged", batch_id)
+        write_batch(spark.createDataFrame([(year,) for year in touched], _YEARS_SCHEMA), root, "merged_years", batch_id)
 
     run_to_completion(_latest_per_line(changes_stream), f"{root}/checkpoint", on_batch)
-    return merged_sales_result(spark, root)
+    return merged_sales_result(sales, root)
+
 
+def _in_years(years: list[int | None]) -> Column:
+    """Whether a row's order year is one of ``years``, NULL a year like any other."""
+    known = F.coalesce(F.col("order_year").isin([year for year in years if year is not None]), F.lit(False))
+    return known | F.col("order_year").isNull() if None in years else known
 
-def merged_sales_result(spark: SparkSession, root: str) -> DataFrame:
-    """The merged sales table written by the latest batch of ``stream_line_changes_merge``."""
-    log = read_log(spark, root, "merged", SALES_SCHEMA)
-    last = log.agg(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == last).select(*SALES_COLUMN_NAMES)
+
+def merged_sales_result(sales: DataFrame, root: str, before_batch: int | None = None) -> DataFrame:
+    """The sales table with each order year as the latest batch of ``stream_line_changes_merge`` left it.
+
+    With ``before_batch``, as it stood before that batch.
+    """
+    spark = sales.sparkSession
+    log = read_log(spark, root, "merged_years", _YEARS_SCHEMA)
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < before_batch)
+    years_of: dict[int, list[int | None]] = {}
+    for row in log.groupBy("order_year").agg(F.max("batch_id").alias("batch_id")).collect():  # one row per order year
+        years_of.setdefault(row["batch_id"], []).append(row["order_year"])
+    result = sales.where(~_in_years([year for years in years_of.values() for year in years])).select(*SALES_COLUMN_NAMES)
+    for batch_id, years in years_of.items():
+        stored = spark.read.schema(SALES_SCHEMA).parquet(batch_path(root, "merged", batch_id))
+        result = result.unionByName(stored.where(_in_years(years)).select(*SALES_COLUMN_NAMES))
+    return result
 
 
 _WINDOW_KEYS = ["window_start", "source_system", "change_kind", "order_line_id"]
@@ -251,12 +290,14 @@ def stream_feed_ingest(feed_stream: DataFrame, root: str) -> DataFrame:
     """Ingest delivered file lines as they arrive: validate, quarantine bad lines, append good ones.
 
     A line delivered again (same file, number and text) in any later batch is dropped by
-    the stream's de-duplication state, so a file delivered twice loads once. Each batch
+    the stream's de-duplication state, which keeps a digest of each line, so a file
+    delivered twice loads once. Each batch
     appends its valid lines to ``<root>/sales`` and its rejects to ``<root>/quarantine``.
     Returns every appended line so far.
     """
     spark = feed_stream.sparkSession
-    lines = feed_stream.dropDuplicates(["file_name", "line_no", "line_text"])
+    line = F.to_json(F.struct("file_name", "line_no", "line_text"))
+    lines = feed_stream.withColumn("_line", F.sha2(line, 256)).dropDuplicates(["_line"]).drop("_line")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_feed_lines(batch).where(F.col("kind") == "data").persist()
