@@ -36,39 +36,91 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
-# Elements, and words in class, id or role, that mark parts of a page beside its article.
-BESIDE = frozenset("head nav footer aside form button select menu dialog".split())
+ARTICLE_START = re.compile(r"<article\b", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements, and whole names in class, id or role, that mark parts of a page beside its article.
+BESIDE = frozenset("title nav footer aside button select menu dialog".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal"
-    " nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe".split()
+    " nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe"
+    " ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-list comment-section comments-area"
+    " cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-bar nav-menu newsletter-signup"
+    " page-footer related-articles related-posts related-stories share-buttons sharing side-bar site-footer site-nav"
+    " social-links social-media social-share sponsored-content top-nav".split()
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+)", re.IGNORECASE)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+)", re.IGNORECASE)
+# Starts of elements that end an open p, which holds none of them.
+ENDS_P = HEADINGS | frozenset(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header"
+    " hgroup hr main menu nav ol p pre search section summary table ul".split()
+)
+ROWS = frozenset("tr tbody thead tfoot".split())
+CELLS = ROWS | {"td", "th"}
+# Elements whose end tag may be missing: what holds them, and the elements beside them that end them.
+OPTIONAL_END = {
+    "li": (frozenset(["ul", "ol", "menu"]), frozenset(["li"])),
+    **dict.fromkeys(["dt", "dd"], (frozenset(["dl"]), frozenset(["dt", "dd"]))),
+    **dict.fromkeys(["td", "th"], (frozenset(["table"]), CELLS)),
+    **dict.fromkeys(ROWS, (frozenset(["table"]), ROWS)),
+}
+
+
+def _has_beside_name(attributes: str) -> bool:
+    return bool(attributes) and any(
+        not BESIDE_NAMES.isdisjoint(value.strip("\"'").lower().split()) for value in NAMES.findall(attributes)
+    )
 
 
-def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BESIDE or (name == "header" and not in_article):
+def _may_be_beside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element lies beside the article unless it turns out to hold it."""
+    if name == "form" or (name == "header" and not in_article):
         return True
-    if not attributes or name in ARTICLE or name in ("html", "body"):
-        return False
-    return any(not BESIDE_NAMES.isdisjoint(re.split(r"[\W_]+", value.lower())) for value in NAMES.findall(attributes))
-
-
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """Text lines of a page, with whether each lies inside the article element.
-
-    White space in a line becomes one space. Elements left open end with the page.
+    return name not in HEADINGS and name not in ("html", "body", "main") and _has_beside_name(attributes)
+
+
+def _skipped_end(skipped: str, depth: int, name: str, closes: bool) -> tuple[int, bool]:
+    """Open elements of a skipped one after a tag, itself included, and whether the tag itself lies outside."""
+    if skipped == "p":
+        if name == "p" and closes:
+            return 0, False
+        ends = name in ENDS_P or (closes and (name in OPTIONAL_END or name in ("body", "html")))
+        return (0, True) if ends else (depth, False)
+    if skipped in OPTIONAL_END:
+        holders, beside = OPTIONAL_END[skipped]
+        if name in holders:
+            depth += -1 if closes else 1
+            return depth, not depth
+        if depth == 1 and name in beside:
+            return 0, not (closes and name == skipped)
+        return depth, False
+    if name == skipped:
+        depth += -1 if closes else 1
+    return depth, False
+
+
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """Text lines of a page, each with the number of the innermost article element around it, or 0.
+
+    White space in a line becomes one space. Elements left open end with the page, or where
+    HTML ends them without a tag. An element that only its name, or being a form or header,
+    places beside the article is read after all if it holds a main element, a first-level
+    heading or the page's only article element.
     """
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, int]] = []
     parts: list[str] = []
-    skipped, depth, articles, position = "", 0, 0, 0
+    articles: list[int] = []
+    skipped, depth, position, n_articles = "", 0, 0, 0
+    resume = -1  # Where reading goes on if the skipped element holds the article.
+    only_article = len(ARTICLE_START.findall(page)) == 1
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(parts)).split())
         if line:
-            lines.append((line, articles > 0))
+            lines.append((line, articles[-1] if articles else 0))
         parts.clear()
 
-    for tag in MARKUP.finditer(page):
+    tags = MARKUP.finditer(page)
+    while tag := next(tags, None):
         if not skipped:
             parts.append(page[position : tag.start()])
         position = tag.end()
@@ -77,19 +129,30 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             continue
         closes = bool(tag["close"])
         if skipped:
-            if name == skipped:
-                depth += -1 if closes else 1
-                if not depth:
-                    skipped = ""
-            continue
+            if resume >= 0 and not closes and (name in ("main", "h1") or (name == "article" and only_article)):
+                skipped, position, tags = "", resume, MARKUP.finditer(page, resume)
+                continue
+            depth, outside = _skipped_end(skipped, depth, name, closes)
+            if not depth:
+                skipped = ""
+            if not outside:
+                continue
         if name not in INLINE:
             end_line()
         elif name in ("br", "td", "th"):
             parts.append(" ")
-        if name in ARTICLE:
-            articles = max(0, articles - 1) if closes else articles + 1
-        elif not closes and name not in VOID and _is_beside(name, tag["attributes"], articles > 0):
-            skipped, depth = name, 1
+        if closes:
+            if name in ARTICLE and articles:
+                articles.pop()
+        elif name in BESIDE:
+            skipped, depth, resume = name, 1, -1
+        elif name not in VOID and not (name == "article" and only_article) and _may_be_beside(name, tag["attributes"], bool(articles)):
+            skipped, depth, resume = name, 1, tag.end()
+            if name == "article":
+                resume = -1
+        elif name in ARTICLE:
+            n_articles += 1
+            articles.append(n_articles)
     if not skipped:
         parts.append(page[position:])
     end_line()

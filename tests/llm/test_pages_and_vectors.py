@@ -47,6 +47,17 @@ def test_page_text(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_only_whole_names_and_their_elements_are_left_out():
+    def text(page):
+        return [line for line, _ in page_lines(page)]
+
+    assert text('<div class="layout has-sidebar"><p>a</div><section id="related-work">b</section><h2 id="social">c</h2>') == ["a", "b", "c"]
+    assert text('<div class="share"><h1>a</h1>b</div><div class="site-footer">x</div>') == ["a", "b"]
+    assert text("<head><title>x</title><p>a") == ["a"] and text('<p class="notice">x<p>a<div>b</div>') == ["a", "b"]
+    assert text('<ul><li class="ad">x<ul><li>x</ul><li>a</ul>b') == ["a", "b"]
+    assert text('<table><tr><td class="sidebar">x<td>a<tr><td>b</table>') == ["a", "b"]
+
+
 def test_block_decisions_reach_aliases(spark):
     canonical = '<link href="http://bad.net/es/1" rel="canonical">'
     refresh = '<meta http-equiv="refresh" content="0; url=/fr/2">'
