@@ -1,10 +1,10 @@
 """Main text of web pages, found by differencing each page against the page with the nearest URL.
 
 Pages of one host are built from one template, and neighbours by URL path share most of it.
-The text lines of a page and its nearest neighbour are aligned by their longest common
-subsequence, and shared lines are deleted. Markup that names a part of the page outranks the
-comparison: elements such as ``nav`` or ``footer`` are never text, and inside an ``article``
-or ``main`` element a line that two pages share is still a line of the article.
+The text lines of a page and its nearest neighbour with a different article are aligned by
+their longest common subsequence, and shared lines are deleted. Elements such as ``nav`` or
+``footer`` are never text. An ``article`` or ``main`` element is a check on the comparison: if
+it holds most of what is left, lines in it that two pages share are passages of the article.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.url_filter import host_of, path_of
@@ -37,6 +37,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 ARTICLE_START = re.compile(r"<article\b", re.IGNORECASE)
+# The lowest bits of a line's key hold its length in bytes, up to this many.
+MAX_LENGTH = 1023
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements, and whole names in class, id or role, that mark parts of a page beside its article.
 BESIDE = frozenset("title nav footer aside button select menu dialog".split())
@@ -183,86 +185,127 @@ def shared_lines(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return found[::-1]
 
 
-def template_lines(own: Sequence[int], path: str, neighbours: list[tuple[str, Sequence[int]]]) -> list[int]:
-    """Lines that a page shares with the neighbour whose path has the longest common beginning.
+def line_key(line: str) -> int:
+    """A signed 64-bit hash of a line whose lowest bits are the line's length."""
+    data = line.encode("utf-8", "surrogatepass")
+    return (xxhash.xxh3_64_intdigest(data) & ~MAX_LENGTH | min(len(data), MAX_LENGTH)) - 2**63
 
-    None if every line is shared: the pages are copies, which says nothing about a template.
+
+def same_article(own: Collection[int], other: Collection[int]) -> bool:
+    """Whether the first of two pages, given as line keys, has no line of its own."""
+    return set(own) <= set(other)
+
+
+def different_before(pages: Sequence[tuple[str, str, Sequence[int]]]) -> list[int]:
+    """For each page (host, path, lines) the place of the last one before it with its host and a different article, or -1.
+
+    Pages are in order of host. A run of copies is passed in one step, through what its last
+    page found.
     """
+    found: list[int] = []
+    for k, (host, _, lines) in enumerate(pages):
+        place = k - 1
+        while place >= 0 and pages[place][0] == host and same_article(lines, pages[place][2]):
+            place = found[place]
+        found.append(place if place >= 0 and pages[place][0] == host else -1)
+    return found
+
 
-    def common(other: str) -> int:
-        return next((k for k, (a, b) in enumerate(zip(path, other, strict=False)) if a != b), min(len(path), len(other)))
+def neighbours(pages: Sequence[tuple[str, str, Sequence[int]]]) -> list[list[int]]:
+    """Places of the nearest pages with a different article on both sides of each page, in order of host and path."""
+    after = [len(pages) - 1 - k if k >= 0 else -1 for k in different_before(pages[::-1])][::-1]
+    return [[k for k in pair if k >= 0] for pair in zip(different_before(pages), after, strict=True)]
 
-    if not neighbours:
-        return []
-    nearest = max(neighbours, key=lambda n: common(n[0]))
-    shared = shared_lines(own, nearest[1])
-    return [] if len(shared) == len(own) else [own[k] for k in shared]
 
+def common_beginning(a: str, b: str) -> int:
+    return next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
-def _line_hashes(page: Column) -> Column:
-    """Hashes of a page's lines; none for a page that marks its article, which needs no comparison."""
 
+def _line_keys(page: Column) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            out = []
-            for value in batch:
-                lines = page_lines(value or "")
-                marked = any(inside for _, inside in lines)
-                out.append([] if marked else [xxhash.xxh3_64_intdigest(line) - 2**63 for line, _ in lines])
-            yield pd.Series(out)
+            yield pd.Series([[line_key(line) for line, _ in page_lines(value or "")] for value in batch])
 
     return F.pandas_udf(run, "array<long>")(page)
 
 
+def _range_pages(rows: pd.DataFrame) -> tuple[pd.DataFrame, list[tuple[str, str, list[int]]]]:
+    rows = rows.sort_values(["host", "path", "key"])
+    return rows, [(h, p, x.tolist()) for h, p, x in zip(rows["host"], rows["path"], rows["lines"], strict=True)]
+
+
+def _range_edges(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first and last page of a range, and the nearest ones to them with a different article."""
+    rows, pages = _range_pages(rows)
+    beside = neighbours(pages)
+    places = sorted({0, len(pages) - 1, *beside[0], *beside[-1]})
+    return rows.iloc[places][["range", "host", "path", "lines"]].assign(place=range(len(places)))
+
+
+def _compare_range(edges: dict[int, list[tuple[str, str, list[int]]]]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Shared lines of the pages of a range; the edges of all other ranges stand for the pages beyond it."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        own = int(rows["range"].iloc[0])
+        rows, pages = _range_pages(rows)
+        ends = {pages[0][0], pages[-1][0]}
+        before, after = (
+            [page for number in sorted(edges) if side(number) for page in edges[number] if page[0] in ends]
+            for side in (lambda number: number < own, lambda number: number > own)
+        )
+        everything = [*before, *pages, *after]
+        keys, shared = [], []
+        for place, (key, beside) in enumerate(zip(rows["key"], neighbours(everything)[len(before) : len(before) + len(pages)], strict=True)):
+            if beside:
+                _, path, lines = pages[place]
+                nearest = max(beside, key=lambda k: common_beginning(path, everything[k][1]))
+                keys.append(key)
+                shared.append([lines[k] for k in shared_lines(lines, everything[nearest][2])])
+        return pd.DataFrame({"key": pd.Series(keys, dtype="int64"), "shared": pd.Series(shared, dtype=object)})
+
+    return compare
+
+
 def _shared_with_nearest(rows: DataFrame) -> DataFrame:
-    """(key, shared) for pages of (key, host, path, lines) that share lines with their nearest neighbour.
+    """(key, shared) for each page of (key, host, path, lines) whose host has a page with a different article.
 
-    The nearest path stands next to a page's own in sorted order. Pages are dealt out by
-    ranges of host and path and stored, so a large host is spread over many tasks; the first
-    and last page of each range are handed to the ranges beside it.
+    The nearest path stands near a page's own in sorted order. Pages are dealt out by ranges
+    of host and path and stored, so a large host is spread over many tasks; a few pages from
+    the edges of each range are handed to all others.
     """
-    spark, folder, order = rows.sparkSession, fresh_work_dir(rows.sparkSession, "page_lines"), ["host", "path", "key"]
-    rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).write.parquet(folder)
-    stored = spark.read.parquet(folder).withColumn("page", F.struct("host", "path", "key", "lines"))
-    edges = stored.groupBy("range").agg(F.min("page").alias("first"), F.max("page").alias("last"))
-    ranges = Window.orderBy("range")
-    edges = edges.select("range", F.lag("last").over(ranges).alias("before"), F.lead("first").over(ranges).alias("after"))
-    inside = Window.partitionBy("range").orderBy(*order)
-    beside = stored.join(F.broadcast(edges), "range").select(
-        "key",
-        "path",
-        "lines",
-        F.filter(
-            F.array(F.coalesce(F.lag("page").over(inside), "before"), F.coalesce(F.lead("page").over(inside), "after")),
-            lambda n: n["host"] == F.col("host"),
-        ).alias("neighbours"),
-    )
+    spark, folder = rows.sparkSession, fresh_work_dir(rows.sparkSession, "page_lines")
+    rows.repartitionByRange("host", "path", "key").withColumn("range", F.spark_partition_id()).write.parquet(folder)
+    ranges = spark.read.parquet(folder).groupBy("range")
+    edges: dict[int, list[tuple[str, str, list[int]]]] = {}
+    found = ranges.applyInPandas(_range_edges, "range int, host string, path string, lines array<long>, place int")
+    for row in sorted(found.collect(), key=lambda r: (r["range"], r["place"])):
+        edges.setdefault(row["range"], []).append((row["host"], row["path"], row["lines"]))
+    return ranges.applyInPandas(_compare_range(edges), "key long, shared array<long>")
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [
-                template_lines(list(lines), path, [(n["path"], list(n["lines"])) for n in neighbours])
-                for path, lines, neighbours in zip(batch["path"], batch["lines"], batch["neighbours"], strict=True)
-            ]
-            out = pd.DataFrame({"key": batch["key"], "shared": found})
-            yield out[out["shared"].map(len) > 0]
 
-    return beside.mapInPandas(compare, "key long, shared array<long>")
+def main_lines(lines: Sequence[tuple[str, int]], shared: Collection[int] | None) -> list[str]:
+    """The lines of a page's main text; ``shared`` is None if there was no page to compare it with.
+
+    Lines that the page shares are deleted, except in an article element that holds most of
+    the other text. Without a comparison such an element is the only evidence, and is the text.
+    """
+    gone = frozenset(() if shared is None else shared)
+    is_shared = [bool(gone) and line_key(line) in gone for line, _ in lines]
+    lengths: dict[int, int] = {}
+    for (line, article), deleted in zip(lines, is_shared, strict=True):
+        if not deleted:
+            lengths[article] = lengths.get(article, 0) + len(line)
+    most = max(lengths, key=lengths.__getitem__, default=0)
+    article = most if most and 2 * lengths[most] > sum(lengths.values()) else -1
+    if shared is None:
+        return [line for line, inside in lines if article < 0 or inside == article]
+    return [line for (line, inside), deleted in zip(lines, is_shared, strict=True) if not deleted or inside == article]
 
 
 def _text_without(page: Column, shared: Column) -> Column:
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for pages, deleted in batches:
-            out = []
-            for value, gone in zip(pages, deleted, strict=True):
-                lines = page_lines(value or "")
-                if any(inside for _, inside in lines):
-                    kept = [line for line, inside in lines if inside]
-                else:
-                    gone = set() if gone is None else set(gone)
-                    kept = [line for line, _ in lines if not gone or xxhash.xxh3_64_intdigest(line) - 2**63 not in gone]
-                out.append("\n".join(kept))
-            yield pd.Series(out)
+            yield pd.Series(["\n".join(main_lines(page_lines(p or ""), gone)) for p, gone in zip(pages, deleted, strict=True)], dtype=object)
 
     return F.pandas_udf(run, "string")(page, shared)
 
@@ -270,14 +313,15 @@ def _text_without(page: Column, shared: Column) -> Column:
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html).
 
-    A NULL page, or one without text, gives an empty text. A page alone on its host has
-    nothing to be compared with and keeps all its lines.
+    A NULL page, or one without text, gives an empty text. A page whose host has no page with
+    a different article has nothing to be compared with: its text is the article element that
+    holds most of it, or else all its lines.
     """
     spark = pages.sparkSession
     keyed = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("key"))
-    rows = keyed.select("key", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), _line_hashes(F.col("html")).alias("lines"))
-    unmarked = rows.filter(F.size("lines") > 0).dropDuplicates(["key"])
+    rows = keyed.select("key", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), _line_keys(F.col("html")).alias("lines"))
+    filled = rows.filter(F.size("lines") > 0).dropDuplicates(["key"])
     folder = fresh_work_dir(spark, "shared_lines")
-    _shared_with_nearest(unmarked).write.parquet(folder)
+    _shared_with_nearest(filled).write.parquet(folder)
     texts = keyed.join(spark.read.parquet(folder), "key", "left").withColumn("text", _text_without(F.col("html"), F.col("shared")))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -47,6 +47,24 @@ def test_page_text(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+STORY = ["The river rose over its banks last night and closed the old bridge.", "Engineers will look at the pillars as soon as the water has gone down again."]
+OTHER = ["A baker from the harbour quarter has won the national prize for rye bread.", "The jury praised the crust, and the patience that went into the dough."]
+
+
+def texts_of(spark, pages):
+    rows = [(k, url, html, 0) for k, (url, html) in enumerate(pages)]
+    return [r["text"].split("\n") for r in extract_text(spark.createDataFrame(rows, PAGES)).orderBy("page_id").collect()]
+
+
+def test_article_elements_only_check_the_comparison(spark):
+    page = "<div>Daily paper</div><div>{}</div><div>{}</div><article>Read next: ten bridges</article><article class='comment'>Nice!</article>"
+    marked = "<div>Daily paper</div><article><p>{}<p>{}<p>A line that both articles quote</article>"
+    pages = [("http://a.org/1", page.format(*STORY)), ("http://a.org/2", page.format(*OTHER))]
+    pages += [("http://b.org/1", marked.format(*STORY)), ("http://b.org/2", marked.format(*OTHER))]
+    quote = ["A line that both articles quote"]
+    assert texts_of(spark, pages) == [STORY, OTHER, STORY + quote, OTHER + quote]
+
+
 def test_only_whole_names_and_their_elements_are_left_out():
     def text(page):
         return [line for line, _ in page_lines(page)]
