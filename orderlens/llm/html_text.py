@@ -39,6 +39,11 @@ ARTICLE = frozenset(["article", "main"])
 ARTICLE_START = re.compile(r"<article\b", re.IGNORECASE)
 # The lowest bits of a line's key hold its length in bytes, up to this many.
 MAX_LENGTH = 1023
+# Lines from this length on are paragraphs. Pages hold the same article if they share more than
+# half of their paragraphs, or nearly all of their text when neither has any.
+PARAGRAPH = 60
+SAME_PARAGRAPHS = 0.5
+SAME_SHORT_LINES = 0.85
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements, and whole names in class, id or role, that mark parts of a page beside its article.
 BESIDE = frozenset("title nav footer aside button select menu dialog".split())
@@ -192,8 +197,18 @@ def line_key(line: str) -> int:
 
 
 def same_article(own: Collection[int], other: Collection[int]) -> bool:
-    """Whether the first of two pages, given as line keys, has no line of its own."""
-    return set(own) <= set(other)
+    """Whether two pages, given as line keys, hold one article, or the first has no line of its own."""
+
+    def length(lines: Collection[int]) -> int:
+        return sum(line & MAX_LENGTH for line in lines)
+
+    a, b, share = set(own), set(other), SAME_SHORT_LINES
+    if a <= b:
+        return True
+    long_a, long_b = ({line for line in lines if line & MAX_LENGTH >= PARAGRAPH} for lines in (a, b))
+    if long_a or long_b:
+        a, b, share = long_a, long_b, SAME_PARAGRAPHS
+    return length(a & b) > share * max(length(a), length(b))
 
 
 def different_before(pages: Sequence[tuple[str, str, Sequence[int]]]) -> list[int]:

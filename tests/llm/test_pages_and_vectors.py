@@ -65,6 +65,16 @@ def test_article_elements_only_check_the_comparison(spark):
     assert texts_of(spark, pages) == [STORY, OTHER, STORY + quote, OTHER + quote]
 
 
+def test_copies_are_compared_with_a_different_article(spark):
+    page = "<div>Daily paper</div><div>{}</div><div>{}</div><div>{}</div><div>Write to us</div>"
+    pages = [(f"http://a.org/flood?copy={k}", page.format("1 May", *STORY)) for k in range(30)]
+    pages += [(f"http://a.org/flood/{k}", page.format(f"{k} June", *STORY)) for k in range(30)]
+    pages += [("http://a.org/zoo", page.format("2 May", *OTHER))]
+    found = texts_of(spark, pages)
+    assert all(text[-2:] == STORY and len(text) == 3 for text in found[:60]) and found[60] == ["2 May", *OTHER]
+    assert texts_of(spark, pages[30:32])[0] == ["Daily paper", "0 June", *STORY, "Write to us"]
+
+
 def test_only_whole_names_and_their_elements_are_left_out():
     def text(page):
         return [line for line, _ in page_lines(page)]
