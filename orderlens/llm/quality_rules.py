@@ -3,7 +3,8 @@
 Ordinary prose of one language shares two profiles: how its characters spread over
 letters, spaces and punctuation, and how often its commonest short words appear. Word
 lists, tables, shouted text and symbol noise miss both. Profiles of every language are
-counted over the whole corpus; a document is dropped when its Jensen-Shannon distances to
+counted over the whole corpus: every document has a vote on the usual share of each kind of
+character, and the median holds as long as most are ordinary. A document is dropped when its Jensen-Shannon distances to
 the nearest language are over their limits. Both comparisons are skipped for texts too short to
 have a profile of their own.
 """
@@ -28,11 +29,9 @@ WINDOW = 8
 # Character classes of a profile, by position.
 LOWER, UPPER, OTHER_LETTER, DIGIT, SPACE, SENTENCE_MARK, OTHER_MARK, OTHER = range(8)
 N_CLASSES = 8
-SENTENCE_MARKS = ".,;:'\"()-?"
-
-# Texts with more rare marks or capitals than this are no examples of a language's usual writing.
-MAX_MARK_SHARE = 0.01
-MAX_UPPER_SHARE = 0.2
+SHARE_STEPS = 10_000
+# Punctuation of every script marks sentences, except these marks and their wide forms.
+RARE_MARKS = "#%&*/@[\\]_{}§¶†‡•‣‰‱※⁂"
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 VERDICT = f"{MEASURES}, char_distance double, word_distance double, base_failed boolean, kept boolean"
@@ -59,7 +58,7 @@ class Limits:
 
 @dataclass(frozen=True)
 class LanguageProfile:
-    """Shares of character classes and of the commonest words (the last entry: all other words)."""
+    """Usual shares of character classes, and shares of the commonest words (the last entry: all other words)."""
 
     lang: str | None
     words: dict[str, int]
@@ -75,7 +74,8 @@ def class_table() -> np.ndarray:
     for point in range(0x30000):
         category = unicodedata.category(chr(point))
         table[point] = by_category.get(category, by_major.get(category[0], OTHER))
-    table[[ord(c) for c in SENTENCE_MARKS]] = SENTENCE_MARK
+        if category[0] == "P" and unicodedata.normalize("NFKC", chr(point)) not in RARE_MARKS:
+            table[point] = SENTENCE_MARK
     table[[ord(c) for c in WORD_SPACES]] = SPACE
     return table
 
@@ -138,35 +138,34 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> float:
 
 
 def _profile_counts(max_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts of short words and character classes per language, added up within each task."""
+    """Counts of short words, and of documents by share of each character class, added up per language within each task."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = class_table()
         words: dict = {}
-        chars: dict = {}
+        shares: Counter = Counter()
 
         def rows() -> pd.DataFrame:
             found = [
-                (lang, w, -1, n)
+                (lang, w, -1, None, n)
                 for lang, counter in words.items()
                 for w, n in counter.items()
                 if len(w) <= max_chars and w.isalpha()
             ]
-            found += [(lang, None, -1, counter.total()) for lang, counter in words.items()]
-            found += [(lang, None, k, int(n)) for lang, counts in chars.items() for k, n in enumerate(counts)]
-            return pd.DataFrame(found, columns=["lang", "word", "char_class", "n"])
+            found += [(lang, None, -1, None, counter.total()) for lang, counter in words.items()]
+            found += [(lang, None, k, share, n) for (lang, k, share), n in shares.items()]
+            return pd.DataFrame(found, columns=["lang", "word", "char_class", "share", "n"]).astype({"share": "Int32"})
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 if not text:
                     continue
-                classes = char_class_counts(text, table)
-                if classes[OTHER_MARK] <= MAX_MARK_SHARE * len(text) and classes[UPPER] <= MAX_UPPER_SHARE * len(text):
-                    words.setdefault(lang, Counter()).update(text.lower().split())
-                    chars[lang] = chars.get(lang, 0) + classes
+                words.setdefault(lang, Counter()).update(text.lower().split())
+                steps = char_class_counts(text, table) * SHARE_STEPS // len(text)
+                shares.update((lang, k, share) for k, share in enumerate(steps.tolist()))
             if sum(map(len, words.values())) > 300_000:
                 yield rows()
-                words, chars = {}, {}
+                words, shares = {}, Counter()
         yield rows()
 
     return count
@@ -175,7 +174,7 @@ def _profile_counts(max_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
 def language_profiles(
     docs: DataFrame, text: str = "text", lang: str = "lang", n_words: int = 60, max_word_chars: int = 6
 ) -> list[LanguageProfile]:
-    """One profile per value of ``lang``, counted over all texts in ordinary writing.
+    """One profile per value of ``lang``, counted over all its texts.
 
     Common words are the ``n_words`` most frequent words of at most ``max_word_chars``
     letters. Only these few rows per language reach the driver. An empty table gives no
@@ -183,9 +182,9 @@ def language_profiles(
     """
     counts = (
         docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-        .mapInPandas(_profile_counts(max_word_chars), "lang string, word string, char_class int, n long")
+        .mapInPandas(_profile_counts(max_word_chars), "lang string, word string, char_class int, share int, n long")
         .groupBy("lang", "word", "char_class")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.percentile("share", 0.5, F.col("n")).alias("share"))
     )
     best = Window.partitionBy("lang", F.col("word").isNull()).orderBy(F.col("n").desc(), "word", "char_class")
     rows = counts.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= max(n_words, N_CLASSES + 1))
@@ -199,8 +198,8 @@ def language_profiles(
         chars = np.zeros(N_CLASSES)
         for r in found:
             if r["char_class"] >= 0:
-                chars[r["char_class"]] = r["n"]
-        if total:
+                chars[r["char_class"]] = r["share"]
+        if total and chars.any():
             shares = np.array([r["n"] for r in common] + [total - sum(r["n"] for r in common)]) / total
             profiles.append(LanguageProfile(name, {r["word"]: k for k, r in enumerate(common)}, shares, chars / chars.sum()))
     return profiles
