@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+# A word whose letters may be replaced by digits or symbols, as in id1ot.
+TOKEN = re.compile(r"[^\W\d_]+(?:[\d*@$!#+]{1,3}[^\W\d_]+)*")
 END = "$"
 MIN_STEM = 4
 MAX_STEM = 9
@@ -32,10 +34,11 @@ N_FEATURES = 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lexicon entries (whole words end in ``$``) and the weights of the document features."""
+    """Lexicon entries (whole words end in ``$``), the weights of the document features, and ordinary words that look like misspelled entries."""
 
     lexicon: tuple[str, ...]
     weights: tuple[float, ...]
+    ordinary: tuple[str, ...] = ()
 
 
 class TermMatcher:
@@ -43,11 +46,11 @@ class TermMatcher:
 
     States of the product of trie and Levenshtein automaton are sets of (trie node, edits
     so far), made when first reached and kept, so most words cost a few dictionary
-    lookups. Entries shorter than ``min_fuzzy`` letters must match exactly, and so must
-    the first letter of every entry.
+    lookups. Stems and words shorter than ``min_fuzzy`` letters must match exactly, and so
+    must the first letter of every entry.
     """
 
-    def __init__(self, lexicon: tuple[str, ...], max_edits: int = 1, min_fuzzy: int = 6) -> None:
+    def __init__(self, lexicon: tuple[str, ...], max_edits: int = 1, min_fuzzy: int = 4) -> None:
         self.max_edits = max_edits
         self.children: list[dict[str, int]] = [{}]
         self.stem_end: list[bool] = [False]
@@ -103,8 +106,8 @@ class TermMatcher:
             if not after:
                 return best if best <= self.max_edits else -1
             state = after
-            if best:
-                best = min([best, *(e for node, e in state if self.stem_end[node])])
+            if best and any(not e and self.stem_end[node] for node, e in state):
+                best = 0
         best = min([best, *(e for node, e in state if self.word_end[node])])
         return best if best <= self.max_edits else -1
 
@@ -116,49 +119,59 @@ def is_quotation(text: str, start: int, end: int) -> bool:
     return marked or not REPORTING.isdisjoint(WORD.findall(before))
 
 
+def find_terms(text: str, matcher: TermMatcher, known: dict[str, int]) -> Iterator[tuple[int, int, int]]:
+    """(start, end, edits) of the lexicon entries in a lower-case text; ``known`` keeps the edits of words seen before.
+
+    Digits and symbols inside a word separate its parts, or stand for letters if no part is an entry.
+    """
+
+    def edits(word: str) -> int:
+        found = known.get(word)
+        if found is None:
+            found = known[word] = matcher.edits(word)
+        return found
+
+    if not any(edits(token) >= 0 for token in {*TOKEN.findall(text), *WORD.findall(text)}):
+        return
+    for token in TOKEN.finditer(text):
+        parts = [token] if token[0].isalpha() else [*WORD.finditer(text, token.start(), token.end())]
+        found = [part for part in parts if edits(part[0]) >= 0] or [token]
+        yield from ((part.start(), part.end(), edits(part[0])) for part in found if edits(part[0]) >= 0)
+
+
 def text_features(text: str, matcher: TermMatcher, known: dict[str, int]) -> list[float]:
     """Logs of the numbers of exact, misspelled and quoted finds, and the share of words that are finds."""
     text = text.lower()
-    words = WORD.findall(text)
-    found = {}
-    for word in set(words):
-        edits = known.get(word)
-        if edits is None:
-            edits = known[word] = matcher.edits(word)
-        if edits >= 0:
-            found[word] = edits
-    if not found:
-        return [0.0] * N_FEATURES
     exact = near = quoted = 0
-    for match in WORD.finditer(text):
-        edits = found.get(match[0])
-        if edits is None:
-            continue
-        if is_quotation(text, match.start(), match.end()):
+    for start, end, edits in find_terms(text, matcher, known):
+        if is_quotation(text, start, end):
             quoted += 1
         elif edits:
             near += 1
         else:
             exact += 1
-    return [*np.log1p([exact, near, quoted]), 10 * exact / len(words)]
+    if not exact + near + quoted:
+        return [0.0] * N_FEATURES
+    return [*np.log1p([exact, near, quoted]), 10 * exact / len(WORD.findall(text))]
 
 
-def _features_udf(lexicon: tuple[str, ...], weights: tuple[float, ...] | None, text: Column) -> Column:
-    """Per text its features, or its score when weights are given."""
+def _features_udf(model: ToxicityModel, text: Column) -> Column:
+    """Per text its features, or its score when the model has weights."""
+    lexicon, weights, ordinary = model.lexicon, model.weights, model.ordinary
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher, known = TermMatcher(lexicon), {}
+        matcher, known = TermMatcher(lexicon), dict.fromkeys(ordinary, -1)
         for batch in batches:
             if len(known) > 200_000:
-                known = {}
+                known = dict.fromkeys(ordinary, -1)
             rows = [text_features(value or "", matcher, known) for value in batch]
-            if weights is None:
+            if not weights:
                 yield pd.Series(rows)
             else:
                 x = np.array(rows).reshape(-1, N_FEATURES)
                 yield pd.Series(1 / (1 + np.exp(-(weights[0] + x @ np.array(weights[1:])))))
 
-    return F.pandas_udf(run, "array<double>" if weights is None else "double")(text)
+    return F.pandas_udf(run, "double" if weights else "array<double>")(text)
 
 
 def _count_terms(wanted: frozenset[str] | None, min_documents: int):
@@ -184,6 +197,45 @@ def _term_documents(texts: DataFrame, wanted: frozenset[str] | None, min_documen
     return {r["term"]: r["n"] for r in total.collect()}
 
 
+def _word_documents(texts: DataFrame, chooser: Callable[[], Callable[[str], bool]]) -> dict[str, dict[int, int]]:
+    """Documents by label (0 or 1) of each word that ``chooser()``, made once per task, picks."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        picks, known, counts = chooser(), {}, Counter()
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                for word in set(WORD.findall((text or "").lower())):
+                    if word not in known:
+                        known[word] = picks(word)
+                    if known[word]:
+                        counts[word, toxic] += 1
+        yield pd.DataFrame([(w, t, n) for (w, t), n in counts.items()], columns=["word", "toxic", "n"])
+
+    counted = texts.select("text", "toxic").mapInPandas(count, "word string, toxic int, n long")
+    found: dict[str, dict[int, int]] = {}
+    for row in counted.groupBy("word", "toxic").agg(F.sum("n").alias("n")).collect():
+        found.setdefault(row["word"], {})[row["toxic"]] = row["n"]
+    return found
+
+
+def add_full_words(lexicon: tuple[str, ...], toxic: DataFrame) -> tuple[str, ...]:
+    """The lexicon with every word of toxic texts that begins with one of its stems, so that its misspellings are found."""
+    stems = tuple(entry for entry in lexicon if not entry.endswith(END))
+    words = _word_documents(toxic, lambda: lambda word: word.startswith(stems)) if stems else {}
+    return tuple(sorted({*lexicon, *(word + END for word in words)}))
+
+
+def ordinary_words(lexicon: tuple[str, ...], sample: DataFrame, n_toxic: int, n_clean: int, min_lift: float) -> tuple[str, ...]:
+    """Words of clean texts that look like misspelled entries but are less than ``min_lift`` times as frequent in toxic ones."""
+
+    def chooser() -> Callable[[str], bool]:
+        matcher = TermMatcher(lexicon)
+        return lambda word: matcher.edits(word) > 0
+
+    found = _word_documents(sample, chooser)
+    return tuple(sorted(w for w, n in found.items() if n.get(0, 0) / n_clean * min_lift > n.get(1, 0) / n_toxic))
+
+
 def choose_lexicon(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, min_lift: float) -> tuple:
     """Terms at least ``min_lift`` times as frequent in toxic documents; longer forms of a chosen stem are left out.
 
@@ -198,12 +250,6 @@ def choose_lexicon(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n
         letters = term.rstrip(END)
         if not any(letters[:k] in chosen for k in range(MIN_STEM, len(letters) + 1)):
             chosen.add(term)
-    # A stem that only ever stands for one word is that word: misspellings of it can then be found.
-    for stem in [t for t in chosen if not t.endswith(END)]:
-        full = [t for t in toxic if t.endswith(END) and t.startswith(stem)]
-        if len(full) == 1 and toxic[full[0]] == toxic[stem]:
-            chosen.remove(stem)
-            chosen.add(full[0])
     return tuple(sorted(chosen))
 
 
@@ -247,11 +293,13 @@ def fit_toxicity(
     toxic = _term_documents(sample.filter("toxic = 1"), None, min(min_documents, max(2, n_toxic // 20)))
     clean = _term_documents(sample.filter("toxic = 0"), frozenset(toxic), 1)
     lexicon = choose_lexicon(toxic, clean, n_toxic, n_clean, min_lift=min(min_lift, n_clean / 5))
-    rows = sample.select("toxic", _features_udf(lexicon, None, F.col("text")).alias("x")).toPandas()
+    lexicon = add_full_words(lexicon, sample.filter("toxic = 1"))
+    ordinary = ordinary_words(lexicon, sample, n_toxic, n_clean, min_lift=min(min_lift, n_clean / 5))
+    rows = sample.select("toxic", _features_udf(ToxicityModel(lexicon, (), ordinary), F.col("text")).alias("x")).toPandas()
     sample.unpersist()
-    return ToxicityModel(lexicon, fit_weights(np.array(rows["x"].tolist()), rows["toxic"].to_numpy(dtype=float)))
+    return ToxicityModel(lexicon, fit_weights(np.array(rows["x"].tolist()), rows["toxic"].to_numpy(dtype=float)), ordinary)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """The chance (0 to 1) that a text is toxic; NULL counts as an empty text."""
-    return _features_udf(model.lexicon, model.weights, text)
+    return _features_udf(model, text)
