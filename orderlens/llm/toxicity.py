@@ -25,9 +25,14 @@ TOKEN = re.compile(r"[^\W\d_]+(?:[\d*@$!#+]{1,3}[^\W\d_]+)*")
 END = "$"
 MIN_STEM = 4
 MAX_STEM = 9
-QUOTES = "\"'“”„«»‘’"
+# Opening quotation marks with the marks that close them. A mark between letters is an apostrophe.
+QUOTES = {'"': '"', "'": "'", "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "’": "’", "‚": "‘’"}
+MARKS = "\"'“”„«»‘’‚"
+OPENING = re.compile(rf"(?<![\w.,;:!?…])[{MARKS}](?!\s)|«(?=\s)")
+CLOSING = re.compile(rf"(?<!\s)[{MARKS}](?!\w)|(?<=\s)»")
 # Words that report what somebody else said.
 REPORTING = frozenset(["said", "says", "called", "quote", "quoted", "quotes", "word", "wrote", "term", "slur"])
+MASK = re.compile(r"[\d*@$!#+](?<=[^\W\d_].)[\d*@$!#+]{0,2}[^\W\d_]")
 CONTEXT_CHARS = 40
 N_FEATURES = 4
 
@@ -114,9 +119,26 @@ class TermMatcher:
 
 def is_quotation(text: str, start: int, end: int) -> bool:
     """Whether the context window shows the term as quoted: inside quotation marks or after a reporting word."""
-    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-    marked = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-    return marked or not REPORTING.isdisjoint(WORD.findall(before))
+    first, last = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
+    if not REPORTING.isdisjoint(WORD.findall(text, first, start)):
+        return True
+    opened = max((m.start() for m in OPENING.finditer(text, first, start)), default=-1)
+    if opened < 0 or any(m.start() > opened for m in CLOSING.finditer(text, first, start) if m.end() < start):
+        return False
+    closers = QUOTES.get(text[opened], "")
+    return any(m[0] in closers for m in CLOSING.finditer(text, end, last + 1) if m.end() <= last)
+
+
+def unquoted_words(text: str) -> set[str]:
+    """Words that a lower-case text uses at least once without quoting them."""
+    words = set(WORD.findall(text))
+    if REPORTING.isdisjoint(words) and not OPENING.search(text):
+        return words
+    found: set[str] = set()
+    for match in WORD.finditer(text):
+        if match[0] not in found and not is_quotation(text, match.start(), match.end()):
+            found.add(match[0])
+    return found
 
 
 def find_terms(text: str, matcher: TermMatcher, known: dict[str, int]) -> Iterator[tuple[int, int, int]]:
@@ -125,18 +147,20 @@ def find_terms(text: str, matcher: TermMatcher, known: dict[str, int]) -> Iterat
     Digits and symbols inside a word separate its parts, or stand for letters if no part is an entry.
     """
 
-    def edits(word: str) -> int:
-        found = known.get(word)
-        if found is None:
-            found = known[word] = matcher.edits(word)
-        return found
-
-    if not any(edits(token) >= 0 for token in {*TOKEN.findall(text), *WORD.findall(text)}):
+    words, masked = set(WORD.findall(text)), MASK.search(text)
+    if masked:
+        words.update(TOKEN.findall(text))
+    for word in words:
+        if word not in known:
+            known[word] = matcher.edits(word)
+    entries = {word: known[word] for word in words if known[word] >= 0}
+    if not entries:
         return
-    for token in TOKEN.finditer(text):
+    for token in (TOKEN if masked else WORD).finditer(text):
         parts = [token] if token[0].isalpha() else [*WORD.finditer(text, token.start(), token.end())]
-        found = [part for part in parts if edits(part[0]) >= 0] or [token]
-        yield from ((part.start(), part.end(), edits(part[0])) for part in found if edits(part[0]) >= 0)
+        for part in [part for part in parts if part[0] in entries] or [token]:
+            if part[0] in entries:
+                yield part.start(), part.end(), entries[part[0]]
 
 
 def text_features(text: str, matcher: TermMatcher, known: dict[str, int]) -> list[float]:
@@ -175,14 +199,15 @@ def _features_udf(model: ToxicityModel, text: Column) -> Column:
 
 
 def _count_terms(wanted: frozenset[str] | None, min_documents: int):
-    """Documents per term and label, added up within each task; all terms when ``wanted`` is None."""
+    """Documents per term, added up within each task: all terms, or of the ``wanted`` ones those used without quoting."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = Counter()
         for batch in batches:
             for text in batch["text"]:
                 terms = set()
-                for word in set(WORD.findall((text or "").lower())):
+                lower = (text or "").lower()
+                for word in set(WORD.findall(lower)) if wanted is None else unquoted_words(lower):
                     terms.add(word + END)
                     terms.update(word[:k] for k in range(MIN_STEM, min(len(word), MAX_STEM) + 1))
                 counts.update(terms if wanted is None else terms & wanted)
@@ -237,7 +262,7 @@ def ordinary_words(lexicon: tuple[str, ...], sample: DataFrame, n_toxic: int, n_
 
 
 def choose_lexicon(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int, min_lift: float) -> tuple:
-    """Terms at least ``min_lift`` times as frequent in toxic documents; longer forms of a chosen stem are left out.
+    """Terms at least ``min_lift`` times as frequent in toxic documents as unquoted in clean ones; longer forms of a chosen stem are left out.
 
     Counts are smoothed by half a document, so a term needs some support to qualify.
     """
