@@ -57,11 +57,34 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def resolve(target: Column, host: Column, path: Column) -> Column:
+    """The absolute address of a link on the page at ``host`` and ``path``; NULL for a link to the page itself."""
+    site, folder = F.concat(F.lit("http://"), host), F.regexp_replace(path, r"[^/]*$", "")
+    address = (
+        F.when((target == "") | target.startswith("#"), None)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
+    parts = F.split(F.regexp_replace(path_of(address), r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(
+        parts,
+        F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part))),
+    )
+    straight = F.concat(F.lit("http://"), host_of(address), F.array_join(kept, "/"), F.regexp_extract(address, r"(?s)://[^?#]*(.*)$", 1))
+    return F.when(path_of(address).contains("/."), straight).otherwise(address)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) addresses that stand for the same page.
 
-    Taken from canonical links and refresh redirects in the page's html; a target that
-    begins with ``/`` lies on the page's own host, other relative targets are left out.
+    Taken from canonical links and refresh redirects in the page's html; relative targets
+    are resolved against the page's url.
     Two more redirects are usual on every site: to the address without its query and
     fragment, and from ``www.`` to the bare host.
     """
@@ -69,15 +92,16 @@ def page_links(pages: DataFrame) -> DataFrame:
     named = pages.filter(host != "").select(
         "url",
         host.alias("host"),
+        path.alias("path"),
         F.concat(F.regexp_replace(host, r"^www\.", ""), path).alias("plain"),
         F.regexp_extract(F.regexp_extract("html", LINK_TAG, 0), LINK_TARGET, 1).alias("canonical"),
         F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), REFRESH_TARGET, 1).alias("refresh"),
     )
     targets = F.array(F.concat(F.lit("http://"), "plain"), "canonical", "refresh")
-    links = named.select("url", "host", F.explode(targets).alias("target"))
-    own_host = F.col("target").startswith("/") & ~F.col("target").startswith("//")
-    absolute = F.when(own_host, F.concat(F.lit("http://"), "host", "target")).otherwise(F.col("target"))
-    return links.select(F.col("url").alias("source"), absolute.alias("target")).filter(host_of(F.col("target")) != "").distinct()
+    links = named.select("url", "host", "path", F.explode(targets).alias("target"))
+    decoded = F.regexp_replace("target", r"(?i)&(amp|#38|#x26);", "&")
+    links = links.filter(F.col("target") != "").select(F.col("url").alias("source"), resolve(decoded, F.col("host"), F.col("path")).alias("target"))
+    return links.filter(host_of(F.col("target")) != "").distinct()
 
 
 def _node(url: Column) -> Column:

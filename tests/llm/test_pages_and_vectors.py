@@ -106,6 +106,15 @@ def test_block_decisions_reach_aliases(spark):
     assert found[5] == found[6] == ("", "", None, "allow")
 
 
+def test_aliases_are_found_through_every_form_of_link(spark):
+    targets = ["//bad.net/es/a", "../es/a", "b", "./../../es/./x/../a", "?p=1&amp;q=2", "http://bad.net/es/c?p=1&amp;q=2", "#top"]
+    rows = [(k, f"http://bad.net/en/{k}", f'<link rel="canonical" href="{target}">', 0) for k, target in enumerate(targets)]
+    rows += [(10, "http://c.org/x?p=1&q=2", '<link rel="canonical" href="http://bad.net/es/q">', 0)]
+    rows += [(11, "http://d.org/y", '<meta http-equiv="refresh" content="0; url=//c.org/x?p=1&amp;q=2">', 0)]
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, PAGES), [UrlRule("bad.net", "/es/", "block")]).collect()}
+    assert found == dict(enumerate(["block", "block", "allow", "block", "allow", "block", "allow"])) | {10: "block", 11: "block"}
+
+
 def test_components_equal_union_find(spark):
     draw = random.Random(9)
     edges = [(draw.randrange(300), draw.randrange(300)) for _ in range(230)] + [(k, k + 1) for k in range(1000, 1060)] + [(5, 5), (None, 4)]
