@@ -126,11 +126,11 @@ class OverlapCounter:
         return self.n_common - self.lacks[row] - self.lacks + both
 
 
-def verify_cell(leader: int, cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def verify_cell(leader: int, cell: pd.DataFrame, threshold: float, across: bool | None = None) -> pd.DataFrame:
     """Links and component label of each text of a cell (columns key, part, copies, leaders, grams).
 
-    Texts of different parts are compared only with each other, when there are two parts. A
-    pair that meets in several cells is counted in the one with the smallest leader.
+    With ``across``, only texts of different parts are compared; if it is not given, the cell
+    is taken to be of as many parts as its texts. A pair that meets in several cells is counted in the one with the smallest leader.
     """
     cell = cell.drop_duplicates("key")
     keys, parts, copies = (cell[c].to_numpy() for c in ("key", "part", "copies"))
@@ -140,7 +140,8 @@ def verify_cell(leader: int, cell: pd.DataFrame, threshold: float) -> pd.DataFra
         for other in leaders:
             if other < leader:
                 earlier.setdefault(other, np.zeros(len(keys), dtype=bool))[row] = True
-    across = len(np.unique(parts)) > 1
+    if across is None:
+        across = len(np.unique(parts)) > 1
     links, labels = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys))
     for row, leaders in enumerate(cell["leaders"]):
         shared = counter.overlaps(row)
@@ -204,7 +205,7 @@ def similar_documents(
     )
     verified = stored(
         meeting.groupBy("leader", "a", "b").applyInPandas(
-            lambda group, cell: verify_cell(int(group[0]), cell, threshold), VERIFIED
+            lambda group, cell: verify_cell(int(group[0]), cell, threshold, across=group[1] != group[2]), VERIFIED
         ),
         "verified",
     )
