@@ -10,7 +10,7 @@ from decimal import Decimal, InvalidOperation
 
 import pytest
 
-from conftest import bag
+from comparing import bag
 from orderlens.schema import SALES_COLUMN_NAMES, SALES_COLUMNS
 from orderlens.sources import feed
 from orderlens.sources.tables import FEED_FILES, read_table

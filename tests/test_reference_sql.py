@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import bag, duck
+from comparing import bag, duck
 from orderlens.operators import (
     audits,
     baskets,

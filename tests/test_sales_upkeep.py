@@ -13,7 +13,7 @@ from orderlens.operators import corrections, retention
 from orderlens.plans import refresh, star_schema
 from orderlens.schema import SALES_SCHEMA
 from orderlens.sources.tables import read_sales, read_table
-from tests.conftest import bag
+from comparing import bag
 
 CHANGES = (
     "change_id long, order_line_id string, change_kind string, changed_at timestamp, payment_status string,"
