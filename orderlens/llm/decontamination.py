@@ -9,8 +9,6 @@ to the windows that they stand for, and only these are joined with the benchmark
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,98 +17,54 @@ from orderlens.llm.words import lower_ascii, split_words
 from orderlens.session import fresh_work_dir
 
 NOT_IN_WORDS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-# Bits of the bitmap of fingerprints, 8 MB in all.
-BITMAP_BITS = 2**26
 WINDOW_KEY = ["length", "print", "content"]
+# The bitmap of fingerprints: 2,048 rows of 512 numbers of 64 bits, 8 MB in all.
+ROWS, NUMBERS = 2048, 512
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once even if a function of its elements needs all of it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _places(n: Column, length: int) -> Column:
-    """1-based first positions of all runs of ``length`` among ``n`` elements."""
-    return F.when(n >= length, F.sequence(F.lit(1), n - length + 1)).otherwise(F.array().cast("array<int>"))
-
+def words_of(text: Column) -> Column:
+    """Words of letters and digits, with A-Z as a-z and every character outside ASCII as a letter."""
+    return split_words(lower_ascii(text), NOT_IN_WORDS)
 
-def word_hashes(text: Column) -> Column:
-    """One hash per word of ``text``; A-Z count as a-z."""
-    return F.transform(split_words(lower_ascii(text), NOT_IN_WORDS), lambda word: F.xxhash64(word))
 
+def open_windows(texts: DataFrame, lengths: Column, window: int, gram: int) -> DataFrame:
+    """``texts`` with a row (length, start, print) for every run of each of ``lengths`` in its array ``words``.
 
-def fingerprints(hashes: Column, window: int, gram: int) -> Column:
-    """Array of (first, end, length, print): windows ``first`` up to ``end`` have this fingerprint.
-
-    Empty for a text with fewer words than a window.
+    The fingerprint ``print`` of a run of ``window`` words is the smallest hash of its runs of
+    ``gram`` words; a shorter run is its own fingerprint. ``start`` counts from 1; every text
+    also has rows with start 0.
     """
-
-    def select(least: Column) -> Column:
-        changes = F.filter(
-            F.sequence(F.lit(1), F.size(least)), lambda at: (at == 1) | (F.get(least, at - 1) != F.get(least, at - 2))
-        )
-        return _let(
-            changes,
-            lambda firsts: F.transform(
-                firsts,
-                lambda first, k: F.struct(
-                    first.alias("first"),
-                    F.coalesce(F.get(firsts, k + 1), F.size(least) + 1).alias("end"),
-                    F.lit(window).alias("length"),
-                    F.get(least, first - 1).alias("print"),
-                ),
-            ),
-        )
-
-    grams = F.transform(_places(F.size(hashes), gram), lambda at: F.xxhash64(F.slice(hashes, at, gram)))
-    per_window = window - gram + 1
-    least = _let(
-        grams, lambda all_grams: F.transform(_places(F.size(all_grams), per_window), lambda at: F.array_min(F.slice(all_grams, at, per_window)))
-    )
-    return F.when(F.size(hashes) >= window, _let(least, select)).otherwise(F.array().cast("array<struct<first:int,end:int,length:int,print:bigint>>"))
-
-
-def whole_runs(hashes: Column, length: int) -> Column:
-    """As ``fingerprints``, for items shorter than a window: every run of ``length`` words is its own fingerprint."""
-    return F.transform(
-        _places(F.size(hashes), length),
-        lambda at: F.struct(
-            at.alias("first"), (at + 1).alias("end"), F.lit(length).alias("length"), F.xxhash64(F.slice(hashes, at, length)).alias("print")
-        ),
+    by_length = texts.withColumn("length", F.explode(lengths))
+    last = F.greatest(F.size("words") - F.col("length") + 1, F.lit(0))
+    placed = by_length.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
+    hashed = placed.select("*", *[F.xxhash64(F.get("words", F.col("start") - 1 + k)).alias(f"_{k}") for k in range(window)])
+    grams = [F.xxhash64(*[f"_{at + k}" for k in range(gram)]) for at in range(window - gram + 1)]
+    fingerprint = F.when(F.col("length") == window, F.least(*grams)).otherwise(content())
+    return hashed.select(*placed.columns, F.when(F.col("start") > 0, fingerprint).alias("print"))
+
+
+def content() -> Column:
+    """Hash of all words of a window."""
+    return F.xxhash64(F.slice("words", F.greatest("start", F.lit(1)), F.col("length")))
+
+
+def _place(prints: Column) -> tuple[Column, Column, Column]:
+    """Row, number and bit of a fingerprint in the bitmap."""
+    bit = F.pmod(prints, F.lit(ROWS * NUMBERS * 64))
+    return F.shiftright(bit, 15).cast("int"), (F.shiftright(bit, 6) % NUMBERS).cast("int"), (bit % 64).cast("int")
+
+
+def bitmap(windows: DataFrame) -> DataFrame:
+    """(row, bits) with the bit of every fingerprint of ``windows`` set; its size is fixed, however many there are."""
+    row, number, bit = _place(F.col("print"))
+    placed = windows.select(row.alias("row"), number.alias("number"), bit.alias("bit"))
+    numbers = placed.groupBy("row", "number").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    filled = F.array_agg(F.struct("number", "bits"))
+    dense = F.transform(
+        F.array(F.map_from_entries(filled)),
+        lambda known: F.transform(F.sequence(F.lit(0), F.lit(NUMBERS - 1)), lambda k: F.coalesce(F.try_element_at(known, k), F.lit(0).cast("long"))),
     )
-
-
-def _windows(rows: DataFrame, *keep: str) -> DataFrame:
-    """Every window that the fingerprints of ``rows`` (columns hashes and f) stand for, with a hash of its content."""
-    opened = rows.select(*keep, "hashes", "f.length", "f.print", F.explode(F.sequence("f.first", F.col("f.end") - 1)).alias("start"))
-    return opened.select(*keep, "length", "print", "start", F.xxhash64(F.slice("hashes", "start", "length")).alias("content"))
-
-
-def item_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
-    """(length, print, content, item_id) of every window of the items; a shorter item is one window."""
-    hashed = items.select("item_id", word_hashes(F.col("text")).alias("hashes"))
-    whole = F.struct(F.lit(1).alias("first"), F.lit(2).alias("end"), F.size("hashes").alias("length"), F.xxhash64("hashes").alias("print"))
-    short = F.size("hashes").between(1, window - 1)
-    found = F.when(short, F.array(whole)).otherwise(fingerprints(F.col("hashes"), window, gram))
-    return _windows(hashed.select("*", F.explode(found).alias("f")), "item_id").drop("start").distinct()
-
-
-def _bit(value: Column) -> Column:
-    return F.pmod(value, F.lit(BITMAP_BITS)) + 1
-
-
-def bitmap(prints: Column, windows: DataFrame) -> DataFrame:
-    """(bucket, bits) of all fingerprints: 2,048 rows of 4 kB at most, however many there are."""
-    return windows.groupBy(F.bitmap_bucket_number(_bit(prints)).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(_bit(prints))).alias("bits")
-    )
-
-
-def in_bitmap(prints: Column, bits: Column) -> Column:
-    """Whether the bit of a fingerprint is set in its row of the bitmap."""
-    position = F.bitmap_bit_position(_bit(prints))
-    byte = F.conv(F.hex(F.substring(bits, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, (position % 8).cast("int")) == 1
+    return numbers.groupBy("row").agg(dense[0].alias("bits"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -127,22 +81,24 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    known = stored(item_windows(items, window, gram), "item_windows")
-    short = [row.length for row in known.filter(F.col("length") < window).select("length").distinct().collect()]
-
-    # The first entry of each document is no fingerprint but its number of words.
-    hashed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"), word_hashes(F.col("text")).alias("hashes"))
-    n_words = F.array(F.struct(F.lit(0).alias("first"), F.lit(1).alias("end"), F.size("hashes").alias("length"), F.lit(None).cast("long").alias("print")))
-    prints = F.concat(n_words, fingerprints(F.col("hashes"), window, gram), *[whole_runs(F.col("hashes"), n) for n in sorted(short)])
-    opened = hashed.select("doc", "hashes", F.explode(prints).alias("f"))
-    looked_up = opened.withColumn("bucket", F.bitmap_bucket_number(_bit(F.col("f.print"))))
-    passed = looked_up.join(F.broadcast(bitmap(F.col("print"), known)), "bucket", "left").filter(
-        F.col("f.print").isNull() | in_bitmap(F.col("f.print"), F.col("bits"))
+    # A shorter item is one window.
+    worded = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    opened = open_windows(worded, F.array(F.least(F.size("words"), F.lit(window))), window, gram)
+    known = stored(opened.where("start > 0").select("item_id", "length", "print", content().alias("content")).distinct(), "known")
+    short = [row.length for row in known.where(F.col("length") < window).select("length").distinct().collect()]
+
+    # One row with start 0 stands for the document itself, whatever it shares.
+    doc = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    opened = open_windows(
+        docs.select(doc.alias("doc"), words_of(F.col("text")).alias("words")), F.array(*map(F.lit, [window, *sorted(short)])), window, gram
+    )
+    row, number, bit = _place(F.col("print"))
+    is_known = F.getbit(F.get("bits", number), bit) == 1
+    passed = opened.withColumn("row", row).join(F.broadcast(bitmap(known)), "row", "left")
+    passed = passed.where(is_known | ((F.col("start") == 0) & (F.col("length") == window)))
+    found = stored(
+        passed.select("doc", "start", "length", "print", content().alias("content"), F.size("words").cast("long").alias("n_words")), "found"
     )
-    start = F.explode(F.sequence("f.first", F.col("f.end") - 1)).alias("start")
-    spread = passed.select("doc", "hashes", "f.length", "f.print", start)
-    content = F.when(F.col("print").isNotNull(), F.xxhash64(F.slice("hashes", F.greatest("start", F.lit(1)), "length")))
-    found = stored(spread.select("doc", "length", "print", "start", content.alias("content")), "found")
 
     # Windows of the same items share a set, so a long shared passage names its items once.
     sets = known.groupBy(*WINDOW_KEY).agg(
@@ -152,7 +108,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram
     heads = sets.groupBy("item_set").agg(F.min(F.struct(*WINDOW_KEY)).alias("w")).select("item_set", "w.*")
     members = stored(heads.join(known, WINDOW_KEY).select("item_set", F.col("item_id").cast("string").alias("item_id")), "members")
 
-    hits = found.filter("print is not null").join(sets, WINDOW_KEY)
+    hits = found.where("start > 0").join(sets, WINDOW_KEY)
     stretch = hits.select("doc", "start", (F.col("start") + F.col("length")).alias("end"))
     before = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))), F.lit(0))
@@ -160,8 +116,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram
     named = hits.select("doc", "item_set").distinct().join(members, "item_set")
     item_ids = named.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return (
-        found.filter("print is null")
-        .select("doc", F.col("length").cast("long").alias("n_words"))
+        found.where("start = 0")
+        .select("doc", "n_words")
         .join(n_hit, "doc", "left")
         .join(item_ids, "doc", "left")
         .select(

@@ -9,6 +9,8 @@ the ranks gives the removals of every order.
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
 
@@ -17,10 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import split_words
 from orderlens.session import fresh_work_dir
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+CAPITALS = string.ascii_uppercase.encode()
+SYMBOLS = b"#$%&*|"
 COUNTS = ["n", "good", "toxic"]
 AUDIT = (
     "part string, filter_order string, step int, kept long, removed long, redundant long, "
@@ -28,20 +30,31 @@ AUDIT = (
 )
 
 
-def failed_text_filters(text: Column, words: Column) -> Column:
+def failed_filters_of(text: str) -> int:
     """The filters that a text fails, as bits: 1 short, 2 repetitive, 4 many capitals, 8 holds symbols of markup.
 
     Short: under 200 words. Repetitive: less than half of the words differ. Many capitals:
     over 3% of all characters are A-Z.
     """
-    n_words = F.size(words)
+    data = text.encode()
+    words = data.split()
     failed = [
-        n_words < 200,
-        100 * F.size(F.array_distinct(words)) < 50 * n_words,
-        100 * F.char_length(F.regexp_replace(text, "[^A-Z]+", "")) > 3 * F.char_length(text),
-        text.rlike(r"[#$%&*|]"),
+        len(words) < 200,
+        100 * len(set(words)) < 50 * len(words),
+        100 * (len(data) - len(data.translate(None, CAPITALS))) > 3 * len(text),
+        len(data.translate(None, SYMBOLS)) < len(data),
     ]
-    return sum((F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(failed)), F.lit(0))
+    return sum(1 << bit for bit, fails in enumerate(failed) if fails)
+
+
+def failed_text_filters(text: Column) -> Column:
+    """``failed_filters_of`` for a column without NULL."""
+
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(failed_filters_of).astype("int32")
+
+    return F.pandas_udf(judge, "int")(text)
 
 
 def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -56,11 +69,11 @@ def count_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with very many copies is added up where its rows are read.
     """
     text = F.coalesce("text", F.lit(""))
-    split = docs.select(
-        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"), split_words(text, WHITE_SPACE).alias("words")
-    )
-    checked = split.select(
-        "doc_id", "part", F.unhex(F.sha2("text", 256)).alias("digest"), failed_text_filters(F.col("text"), F.col("words")).alias("mask")
+    checked = docs.select(
+        "doc_id",
+        F.coalesce("lang", F.lit("")).alias("part"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        failed_text_filters(text).alias("mask"),
     )
     marks = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("long")).alias("good"), F.max((F.col("toxic") == 1).cast("long")).alias("toxic")

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is; NULL gives an empty text."""
-    text = F.coalesce(text, F.lit(""))
-    plain = F.octet_length(text) == F.char_length(text)
-    return F.when(plain, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def split_words(text: Column, separators: str) -> Column:
