@@ -79,11 +79,15 @@ def apply_line_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     Changes to lines absent from the sales table are ignored. Rows without a line id
     cannot match a change and bypass the join, so they never crowd one shuffle partition.
     """
-    return apply_latest(sales, latest_changes(changes))
+    return apply_latest(sales.select(*SALES_COLUMN_NAMES), latest_changes(changes))
 
 
 def apply_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
-    """Apply per-line latest changes (as from ``latest_changes``) to the sales rows."""
+    """Apply per-line latest changes (as from ``latest_changes``) to the sales rows.
+
+    Returns the columns of ``sales``, which may be a selection of them: the line id, and gross
+    revenue if it has net revenue.
+    """
     latest = latest.select("order_line_id", F.col("_last")["kind"].alias("_last_kind"), "_pay", "_ret")
     keyed = sales.where(F.col("order_line_id").isNotNull())
     unkeyed = sales.where(F.col("order_line_id").isNull())
@@ -102,10 +106,10 @@ def apply_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
     merged = joined.select(
         *[
             (replaced[c].cast(sales.schema[c].dataType) if c in replaced else F.col(c)).alias(c)
-            for c in SALES_COLUMN_NAMES
+            for c in sales.columns
         ]
     )
-    return merged.unionByName(unkeyed.select(*SALES_COLUMN_NAMES))
+    return merged.unionByName(unkeyed)
 
 
 def _corrected_net_revenue() -> Column:

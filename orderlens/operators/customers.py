@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import measures as m
@@ -18,7 +18,7 @@ from orderlens.functions import sql_text as q
 from orderlens.functions.keys import join_on_keys, most_frequent
 from orderlens.functions.quantiles import lower_quantile
 from orderlens.functions.ranking import rank_with_ties
-from orderlens.functions.rounding import half_up, pct_half_up, ratio_half_up, ratio_units, truncating_mean
+from orderlens.functions.rounding import half_up, pct_half_up, ratio_half_up, truncating_mean
 from orderlens.schema import tier_rank
 from orderlens.session import work_root
 
@@ -82,7 +82,8 @@ def customer_lifetime_value(sales: DataFrame, status: str = PAID) -> DataFrame:
     each; spend is rounded to whole units there. Stage 2 averages per segment and tier:
     order and lifespan means truncate to integers, and the per-customer order value and
     monthly value (spend per 30 days of lifespan) are averaged over customers with a
-    non-zero base, each per-customer ratio taken to six decimals first.
+    non-zero base. Each ratio keeps twelve decimals and their mean nine before it is rounded
+    to a whole number, so that a mean of exactly one half, also one made up of thirds, rounds up.
     """
     per_customer = (
         sales.where(F.col("payment_status") == status)
@@ -93,9 +94,12 @@ def customer_lifetime_value(sales: DataFrame, status: str = PAID) -> DataFrame:
             F.datediff(F.max("order_date"), F.min("order_date")).alias("lifespan"),
         )
     )
-    value_units = ratio_units(F.col("spent"), F.col("n_orders"), 6)
-    monthly_units = ratio_units(F.col("spent") * 30, F.col("lifespan"), 6)
-    micro = 10**6
+
+    def mean_ratio(top: Column, base: str) -> Column:
+        # These types make the quotient a decimal(38,12).
+        ratio = top.cast("decimal(26,0)") / F.nullif(F.col(base), F.lit(0)).cast("decimal(11,0)")
+        return half_up(F.round(F.sum(ratio) / F.count(ratio), 9), 0)
+
     return (
         per_customer.groupBy("customer_segment", "loyalty_tier")
         .agg(
@@ -103,9 +107,9 @@ def customer_lifetime_value(sales: DataFrame, status: str = PAID) -> DataFrame:
             truncating_mean(F.col("n_orders")).alias("avg_orders"),
             ratio_half_up(F.sum("spent"), F.count("spent"), 0).alias("avg_clv"),
             F.max("spent").cast("double").alias("max_clv"),
-            ratio_half_up(F.sum(value_units), F.count(value_units) * micro, 0).alias("avg_order_value"),
+            mean_ratio(F.col("spent"), "n_orders").alias("avg_order_value"),
             truncating_mean(F.col("lifespan")).alias("avg_lifespan_days"),
-            ratio_half_up(F.sum(monthly_units), F.count(monthly_units) * micro, 0).alias("avg_monthly_value"),
+            mean_ratio(F.col("spent") * 30, "lifespan").alias("avg_monthly_value"),
         )
         .orderBy(F.col("avg_clv").desc_nulls_last())
     )
@@ -122,8 +126,8 @@ WITH per_customer AS (
     GROUP BY customer_id, customer_segment, loyalty_tier
 ), ratios AS (
     SELECT *,
-           {q.units_sql("s", "n", 6)} AS value_units,
-           {q.units_sql("30 * s", "d", 6)} AS monthly_units
+           {q.units_sql("s", "n", 12)} AS value_units,
+           {q.units_sql("30 * s", "d", 12)} AS monthly_units
     FROM per_customer
 )
 SELECT customer_segment, loyalty_tier,
@@ -131,9 +135,9 @@ SELECT customer_segment, loyalty_tier,
        CAST(sum(n) // count(n) AS BIGINT) AS avg_orders,
        {q.ratio_sql("sum(s)", "CAST(count(s) AS HUGEINT)", 0)} AS avg_clv,
        CAST(max(s) AS DOUBLE) AS max_clv,
-       {q.ratio_sql("sum(value_units)", "CAST(count(value_units) AS HUGEINT) * 1000000", 0)} AS avg_order_value,
+       {q.ratio_sql(q.units_sql("sum(value_units)", "CAST(count(value_units) AS HUGEINT) * 1000", 0), "CAST(1000000000 AS HUGEINT)", 0)} AS avg_order_value,
        CAST(sum(d) // count(d) AS BIGINT) AS avg_lifespan_days,
-       {q.ratio_sql("sum(monthly_units)", "CAST(count(monthly_units) AS HUGEINT) * 1000000", 0)} AS avg_monthly_value
+       {q.ratio_sql(q.units_sql("sum(monthly_units)", "CAST(count(monthly_units) AS HUGEINT) * 1000", 0), "CAST(1000000000 AS HUGEINT)", 0)} AS avg_monthly_value
 FROM ratios
 GROUP BY customer_segment, loyalty_tier
 ORDER BY avg_clv DESC

@@ -5,7 +5,7 @@ built-in string and regex expressions, so every executor validates its own share
 lines and nothing passes through the driver:
 
 - line 1 of each file is a header and is ignored; one trailing carriage return is dropped
-  and blank lines are skipped;
+  and blank lines, those of white space only, are skipped;
 - a line splits on commas, with double quotes around a field that holds commas or
   doubled quotes; a data line needs exactly 46 fields, bound to columns by position;
 - an empty field, quoted or not, is NULL; integers, decimals and dates must parse exactly
@@ -50,8 +50,9 @@ def _value_error(value: Column, dtype: Column, max_len: Column) -> Column:
     """NULL when the value is acceptable for a column of ``dtype``, else the reason it is not."""
     decimal_ok = None
     for target in sorted({t for _, t, _ in SALES_COLUMNS if t.startswith("decimal")}):
-        exact = value.try_cast(target)
-        fits = exact.isNotNull() & (value.try_cast("decimal(38,18)") == exact.cast("decimal(38,18)"))
+        # Judged on the text, since a cast rounds digits away before they can be compared.
+        scale = int(target.rstrip(")").split(",")[1])
+        fits = value.try_cast(target).isNotNull() & ~value.rlike(rf"\.[0-9]{{{scale}}}[0-9]*[1-9]")
         decimal_ok = (decimal_ok if decimal_ok is not None else F).when(dtype == target, fits)
     ok = (
         F.when(dtype == "int", value.rlike(_INT_TEXT) & value.try_cast("int").isNotNull())
@@ -102,7 +103,7 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
         "line_no",
         "line_text",
         F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(F.trim(text) == "", F.lit("blank"))
+        .when(text.rlike(r"^\s*\z"), F.lit("blank"))
         .otherwise(F.lit("data"))
         .alias("kind"),
         F.concat(F.lit(","), text).alias("_text"),

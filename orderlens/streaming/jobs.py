@@ -107,7 +107,7 @@ def daily_state_revenue_result(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- correction messages
 
 _AT_ID = [T.StructField("_at", T.TimestampType()), T.StructField("_id", T.LongType())]
-_LATEST_SCHEMA = T.StructType(
+LATEST_SCHEMA = T.StructType(
     [
         T.StructField("order_line_id", T.StringType()),
         T.StructField("_last", T.StructType(_AT_ID + [T.StructField("kind", T.StringType())])),
@@ -133,7 +133,7 @@ def _latest_per_line(changes_stream: DataFrame) -> DataFrame:
 
 
 def _current_latest(spark: SparkSession, root: str) -> DataFrame:
-    log = read_log(spark, root, "latest", _LATEST_SCHEMA)
+    log = read_log(spark, root, "latest", LATEST_SCHEMA)
     return corrections.merge_latest(log.drop("batch_id"))
 
 
@@ -163,7 +163,7 @@ def stream_line_changes_merge(sales: DataFrame, changes_stream: DataFrame, root:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, "latest", batch_id)
-        latest = spark.read.schema(_LATEST_SCHEMA).parquet(batch_path(root, "latest", batch_id))
+        latest = spark.read.schema(LATEST_SCHEMA).parquet(batch_path(root, "latest", batch_id))
         years = sales.join(latest, "order_line_id", "left_semi").select("order_year").distinct()
         touched = [row["order_year"] for row in years.collect()]  # one row per order year
         if not touched:
