@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.keys import join_on_keys
 from orderlens.functions.rounding import pct_half_up
 from orderlens.schema import SALES_COLUMN_NAMES, SALES_COLUMNS
 
@@ -188,6 +189,39 @@ def label_changes(sales: DataFrame) -> DataFrame:
     return sales.agg(*changed)
 
 
+def sales_table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Line ids whose rows differ between two versions of the sales table, with the columns that changed.
+
+    Repeats of a row count once, NULL ids form one line. Rows that both versions hold cancel
+    out first, so that only lines with a difference are compared column by column.
+    """
+    sides = old.select(*SALES_COLUMN_NAMES, F.lit(1).alias("in_old"), F.lit(0).alias("in_new")).unionByName(
+        new.select(*SALES_COLUMN_NAMES, F.lit(0).alias("in_old"), F.lit(1).alias("in_new"))
+    )
+    rows = sides.groupBy(*SALES_COLUMN_NAMES).agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
+    differs = F.max((F.col("in_old") != F.col("in_new")).cast("int"))
+    lines = rows.groupBy("order_line_id").agg(
+        F.sum("in_old").alias("old_rows"), F.sum("in_new").alias("new_rows"), differs.alias("differs")
+    )
+    lines = lines.where("differs = 1").drop("differs")
+    changed = lines.where("old_rows > 0 AND new_rows > 0").select("order_line_id")
+    values = F.array(*[F.struct(F.lit(k).alias("at"), F.xxhash64(c).alias("value")) for k, c in enumerate(SALES_COLUMN_NAMES)])
+    compared = join_on_keys(rows, changed, ["order_line_id"], "left_semi").select(
+        "order_line_id", "in_old", "in_new", F.inline(values)
+    )
+    held = compared.groupBy("order_line_id", "at", "value").agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
+    moved = held.where("in_old != in_new").groupBy("order_line_id").agg(F.sort_array(F.collect_set("at")).alias("moved"))
+    names = F.array(*map(F.lit, SALES_COLUMN_NAMES))
+    kind = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    return join_on_keys(lines, moved, ["order_line_id"], "left").select(
+        "order_line_id",
+        kind.alias("difference"),
+        "old_rows",
+        "new_rows",
+        F.transform(F.coalesce("moved", F.array().cast("array<int>")), lambda at: F.get(names, at)).alias("changed_columns"),
+    )
+
+
 def exact_duplicate_removal(sales: DataFrame) -> DataFrame:
     """One row per distinct row over all 46 columns (NULLs equal); differing versions all stay."""
     return sales.select(*SALES_COLUMN_NAMES).distinct()

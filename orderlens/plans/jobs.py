@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import (
     audits,
     baskets,
+    change_points,
     channels,
     corrections,
     customers,
+    dependencies,
     kpis,
     models,
     products,
+    purchases,
     quality,
     payments,
+    pricing,
     retention,
     returns,
     sketches,
@@ -154,6 +158,27 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.revenue_concentration(_sales(spark, source_dir))
 
 
+def time_to_next_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.time_to_next_purchase(_sales(spark, source_dir))
+
+
+def next_category_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchases.next_category_sequences(_sales(spark, source_dir))
+
+
+# Prices and levels.
+def price_before_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.price_before_order(_sales(spark, source_dir))
+
+
+def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.promotion_uplift(_sales(spark, source_dir))
+
+
+def revenue_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return change_points.revenue_change_points(_sales(spark, source_dir))
+
+
 # Channels and geography.
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return channels.channel_performance(_sales(spark, source_dir))
@@ -286,6 +311,15 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.column_profile(_sales(spark, source_dir))
 
 
+def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dependencies.column_dependencies(_sales(spark, source_dir))
+
+
+def sales_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the nightly refresh would change in the sales table, line by line."""
+    return audits.sales_table_diff(_sales(spark, source_dir), nightly_sales_refresh(spark, source_dir))
+
+
 # Corrections.
 def apply_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the sales table with the corrections merged, in place of the old table.
@@ -410,6 +444,13 @@ def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_heavy_products(_sales(spark, source_dir))
 
 
+def channel_customer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a sketch of the customers of each day, state and channel, and answer from these alone."""
+    folder = fresh_work_dir(spark, "customer_sets")
+    sketches.daily_customer_sets(_sales(spark, source_dir)).write.parquet(folder)
+    return sketches.channel_customer_overlap(spark.read.parquet(folder))
+
+
 # Models.
 def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on 2019-2023, keep the fitted model and its held-out AUC, and score the 2024 lines."""

@@ -214,3 +214,16 @@ def test_csv_files_are_loaded_line_by_line(spark, tmp_path):
     (tmp_path / "c.csv").write_text(header + "\nO5,too,short\n")
     with pytest.raises(feed.InvalidFeedError):
         jobs.load_sales_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("text", "accepted"),
+    [("1.0000000000000000001", False), ("1.0000000000000000000", True), ("1.10", True), ("1.101", False), ("-0.005", False), ("1." + "0" * 40, True)],
+)
+def test_decimals_must_be_exact(spark, text, accepted):
+    """A made-up line whose only value is a price."""
+    values = [text if name == "unit_price" else "" for name in SALES_COLUMN_NAMES]
+    rows = [("f.csv", 1, "header"), ("f.csv", 2, ",".join(values)), ("f.csv", 3, " \t\r")]
+    parsed = feed.parse_feed_lines(spark.createDataFrame(rows, "file_name string, line_no long, line_text string"))
+    by_line = {r["line_no"]: r for r in parsed.collect()}
+    assert (by_line[2]["reason"] is None) == accepted and by_line[3]["kind"] == "blank"
