@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -79,14 +79,6 @@ def bucket_keys(text: Column, n: int, bands: int, rows: int, seed: int = 7) -> C
     return F.pandas_udf(run, SIGNED)(text)
 
 
-def _gram_sets(text: Column, n: int) -> Column:
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([gram_set(value, n).view(np.int64) for value in batch])
-
-    return F.pandas_udf(run, "array<long>")(text)
-
-
 class OverlapCounter:
     """Sizes of the overlaps between one set and all others of a cell.
 
@@ -163,7 +155,7 @@ def verify_cell(leader: int, cell: pd.DataFrame, threshold: float, across: bool
 
 
 def similar_documents(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999, rows: int = 4
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, recall: float = 0.9999, rows: int = 6
 ) -> DataFrame:
     """(doc_id, key, class_id, class_key, n_links) for every row of ``docs``, which needs doc_id and text.
 
@@ -194,21 +186,28 @@ def similar_documents(
     led = entries.join(buckets, "bucket").groupBy("key").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
     members = stored(led.join(texts, "key"), "members")
 
-    sizes = members.select(F.explode("leaders").alias("leader"), "n_grams").groupBy("leader")
-    sizes = sizes.agg(F.ceil(F.sum("n_grams") / PART_GRAMS).cast("int").alias("parts"))
-    wanted = docs.select(F.xxhash64("text").alias("key"), "text").join(members.select("key"), "key", "left_semi")
-    grams = wanted.groupBy("key").agg(F.first("text").alias("text")).select("key", _gram_sets(F.col("text"), n).alias("grams"))
-    placed = grams.join(members, "key").withColumn("leader", F.explode("leaders")).join(sizes, "leader")
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    # Cells are settled on keys and sizes alone. A text stays only beside one of nearly its own size.
+    cells = members.withColumn("leader", F.explode("leaders"))
+    by_size = Window.partitionBy("leader").orderBy("n_grams")
+    smaller, larger = F.lag("n_grams").over(by_size), F.lead("n_grams").over(by_size)
+    close = (smaller >= threshold * F.col("n_grams") - 1e-9) | (F.col("n_grams") >= threshold * larger - 1e-9)
+    cells = cells.withColumn("close", close).where("close").drop("close")
+    sizes = cells.groupBy("leader").agg(F.ceil(F.sum("n_grams") / PART_GRAMS).cast("int").alias("parts"))
+    placed = cells.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "leader", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "key", "part", "copies", "leaders", "grams"
-    )
-    verified = stored(
-        meeting.groupBy("leader", "a", "b").applyInPandas(
-            lambda group, cell: verify_cell(int(group[0]), cell, threshold, across=group[1] != group[2]), VERIFIED
-        ),
-        "verified",
+        "leader", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "key", "part", "copies", "leaders", "first_id"
     )
+    # Texts travel as they are, which takes less room than their n-grams, and one of all copies is enough.
+    texts_by_key = docs.select(F.xxhash64("text").alias("_key"), "doc_id", "text")
+    chosen = (F.col("_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+
+    def verify(group: tuple, cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.drop_duplicates("key")
+        cell["grams"] = [gram_set(text, n).view(np.int64) for text in cell.pop("text")]
+        return verify_cell(int(group[0]), cell, threshold, across=group[1] != group[2])
+
+    sent = texts_by_key.join(meeting, chosen).drop("_key", "doc_id", "first_id")
+    verified = stored(sent.groupBy("leader", "a", "b").applyInPandas(verify, VERIFIED), "verified")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
     classes = connected_components(verified.select("key", "linked_to")).withColumnRenamed("node", "key")
     summary = texts.join(links, "key", "left").join(classes, "key", "left").select(
