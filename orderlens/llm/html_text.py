@@ -4,7 +4,7 @@ Pages of one host are built from one template, and neighbours by URL path share
 The text lines of a page and its nearest neighbour with a different article are aligned by
 their longest common subsequence, and shared lines are deleted. Elements such as ``nav`` or
 ``footer`` are never text. An ``article`` or ``main`` element is a check on the comparison: if
-it holds most of what is left, lines in it that two pages share are passages of the article.
+it holds most of what is left, it is the text, with the passages that other articles share.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ BESIDE = frozenset("title nav footer aside button select menu dialog".split())
 BESIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal"
     " nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe"
-    " ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-list comment-section comments-area"
-    " cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-bar nav-menu newsletter-signup"
+    " ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle comment-list comment-section comments-area commentlist comments-section user-comments"
+    " contentinfo cookie-banner cookie-bar cookie-consent cookie-notice main-menu main-nav main-navigation nav-bar nav-menu newsletter-signup"
     " page-footer related-articles related-posts related-stories share-buttons sharing side-bar site-footer site-nav"
     " social-links social-media social-share sponsored-content top-nav".split()
 )
@@ -301,8 +301,8 @@ def _shared_with_nearest(rows: DataFrame) -> DataFrame:
 def main_lines(lines: Sequence[tuple[str, int]], shared: Collection[int] | None) -> list[str]:
     """The lines of a page's main text; ``shared`` is None if there was no page to compare it with.
 
-    Lines that the page shares are deleted, except in an article element that holds most of
-    the other text. Without a comparison such an element is the only evidence, and is the text.
+    Lines that the page shares are deleted, unless an article element holds most of
+    the other text: then the text is that element alone, whatever stands beside it.
     """
     gone = frozenset(() if shared is None else shared)
     is_shared = [bool(gone) and line_key(line) in gone for line, _ in lines]
@@ -312,17 +312,26 @@ def main_lines(lines: Sequence[tuple[str, int]], shared: Collection[int] | None)
             lengths[article] = lengths.get(article, 0) + len(line)
     most = max(lengths, key=lengths.__getitem__, default=0)
     article = most if most and 2 * lengths[most] > sum(lengths.values()) else -1
-    if shared is None:
-        return [line for line, inside in lines if article < 0 or inside == article]
-    return [line for (line, inside), deleted in zip(lines, is_shared, strict=True) if not deleted or inside == article]
+    return [line for (line, inside), deleted in zip(lines, is_shared, strict=True) if (inside == article if article > 0 else not deleted)]
 
 
-def _text_without(page: Column, shared: Column) -> Column:
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for pages, deleted in batches:
-            yield pd.Series(["\n".join(main_lines(page_lines(p or ""), gone)) for p, gone in zip(pages, deleted, strict=True)], dtype=object)
+def _parsed(page: Column) -> Column:
+    """The lines of a page and the article element of each, as two arrays."""
 
-    return F.pandas_udf(run, "string")(page, shared)
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [page_lines(value or "") for value in batch]
+            yield pd.DataFrame({"text": [[line for line, _ in lines] for lines in found], "inside": [[k for _, k in lines] for lines in found]})
+
+    return F.pandas_udf(run, "text array<string>, inside array<int>")(page)
+
+
+def _text_without(lines: Column, inside: Column, shared: Column) -> Column:
+    def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(["\n".join(main_lines(list(zip(text, articles, strict=True)), gone)) for text, articles, gone in zip(*batch, strict=True)], dtype=object)
+
+    return F.pandas_udf(run, "string")(lines, inside, shared)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -338,5 +347,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     filled = rows.filter(F.size("lines") > 0).dropDuplicates(["key"])
     folder = fresh_work_dir(spark, "shared_lines")
     _shared_with_nearest(filled).write.parquet(folder)
-    texts = keyed.join(spark.read.parquet(folder), "key", "left").withColumn("text", _text_without(F.col("html"), F.col("shared")))
+    # Only the lines of a page travel to the join, not its markup.
+    parsed = keyed.select("page_id", "url", "key", _parsed(F.col("html")).alias("page"))
+    text = _text_without(F.col("page.text"), F.col("page.inside"), F.col("shared"))
+    texts = parsed.join(spark.read.parquet(folder), "key", "left").withColumn("text", text)
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
