@@ -85,28 +85,24 @@ def page_links(pages: DataFrame) -> DataFrame:
 
     Taken from canonical links and refresh redirects in the page's html; relative targets
     are resolved against the page's url.
-    Two more redirects are usual on every site: to the address without its query and
-    fragment, and from ``www.`` to the bare host.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     named = pages.filter(host != "").select(
         "url",
         host.alias("host"),
         path.alias("path"),
-        F.concat(F.regexp_replace(host, r"^www\.", ""), path).alias("plain"),
         F.regexp_extract(F.regexp_extract("html", LINK_TAG, 0), LINK_TARGET, 1).alias("canonical"),
         F.regexp_extract(F.regexp_extract("html", REFRESH_TAG, 0), REFRESH_TARGET, 1).alias("refresh"),
     )
-    targets = F.array(F.concat(F.lit("http://"), "plain"), "canonical", "refresh")
-    links = named.select("url", "host", "path", F.explode(targets).alias("target"))
+    links = named.select("url", "host", "path", F.explode(F.array("canonical", "refresh")).alias("target"))
     decoded = F.regexp_replace("target", r"(?i)&(amp|#38|#x26);", "&")
     links = links.filter(F.col("target") != "").select(F.col("url").alias("source"), resolve(decoded, F.col("host"), F.col("path")).alias("target"))
     return links.filter(host_of(F.col("target")) != "").distinct()
 
 
 def _node(url: Column) -> Column:
-    """Addresses that differ only in scheme or fragment are one node."""
-    return F.xxhash64(F.concat(host_of(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)))
+    """Addresses that differ only in scheme, fragment or a leading ``www.`` are one node."""
+    return F.xxhash64(F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -117,16 +113,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     empty host and path and no aliases.
     """
     links = page_links(pages)
-    ends = links.select(F.explode(F.array("source", "target")).alias("url"))
-    ruled = ends.select(_node(F.col("url")).alias("node"), matching_rule(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"].alias("verdict"))
     components = connected_components(links.select(_node(F.col("source")).alias("a"), _node(F.col("target")).alias("b")))
-    decided = ruled.filter(F.col("verdict").isNotNull()).distinct().join(components, "node")
-    spread = decided.groupBy("component").agg(F.min("verdict").alias("inherited")).filter(F.col("inherited") == BLOCK)
-    blocked = components.join(spread, "component").select("node", "inherited")
+    addresses = pages.select("url").union(links.select("target")).filter(host_of(F.col("url")) != "")
+    verdict = matching_rule(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"]
+    ruled = addresses.select(_node(F.col("url")).alias("node"), verdict.alias("verdict")).filter("verdict IS NOT NULL")
+    decided = ruled.distinct().join(components, "node", "left").groupBy(F.coalesce("component", "node").alias("component"))
+    blocked = decided.agg(F.min("verdict").alias("inherited")).filter(F.col("inherited") == BLOCK)
 
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), _node(F.col("url")).alias("node"))
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    return judged.join(blocked, "node", "left").select(
+    judged = judged.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return judged.join(blocked, "component", "left").select(
         "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", "inherited", F.lit(ALLOW)).alias("verdict")
     )

@@ -115,6 +115,21 @@ def test_aliases_are_found_through_every_form_of_link(spark):
     assert found == dict(enumerate(["block", "block", "allow", "block", "allow", "block", "allow"])) | {10: "block", 11: "block"}
 
 
+def test_only_named_aliases_of_a_page_are_blocked(spark):
+    """Made-up pages of one script: a link of the first one names a blocked page."""
+    rows = [(k, f"http://shop.org/view.php?id={k}", '<link rel="canonical" href="http://bad.net/es/1">' if k == 1 else "", 0) for k in (1, 2, 3)]
+    rows += [(4, "https://www.shop.org/view.php?id=1#top", "", 0)]
+    rules = [UrlRule("bad.net", "/es/", "block")]
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(spark.createDataFrame(rows, PAGES), rules).collect()}
+    assert found == {1: "block", 2: "allow", 3: "allow", 4: "block"}
+
+
+def test_a_clear_article_is_the_whole_text(spark):
+    page = "<div>Daily paper</div><article><p>{}<p>{}</article><section class='replies'><p>Nice!</section><div>Last words {}</div>"
+    pages = [("http://a.org/1", page.format(*STORY, 1)), ("http://a.org/2", page.format(*OTHER, 2)), ("http://b.org/1", page.format(*STORY, 3))]
+    assert texts_of(spark, pages) == [STORY, OTHER, STORY]
+
+
 def test_components_equal_union_find(spark):
     draw = random.Random(9)
     edges = [(draw.randrange(300), draw.randrange(300)) for _ in range(230)] + [(k, k + 1) for k in range(1000, 1060)] + [(5, 5), (None, 4)]
