@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderlens.llm.bitmap import bitmap, keep_marked
 from orderlens.llm.words import lower_ascii, split_words
 from orderlens.session import fresh_work_dir
 
 NOT_IN_WORDS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 WINDOW_KEY = ["length", "print", "content"]
-# The bitmap of fingerprints: 2,048 rows of 512 numbers of 64 bits, 8 MB in all.
-ROWS, NUMBERS = 2048, 512
 
 
 def words_of(text: Column) -> Column:
@@ -48,25 +47,6 @@ def content() -> Column:
     return F.xxhash64(F.slice("words", F.greatest("start", F.lit(1)), F.col("length")))
 
 
-def _place(prints: Column) -> tuple[Column, Column, Column]:
-    """Row, number and bit of a fingerprint in the bitmap."""
-    bit = F.pmod(prints, F.lit(ROWS * NUMBERS * 64))
-    return F.shiftright(bit, 15).cast("int"), (F.shiftright(bit, 6) % NUMBERS).cast("int"), (bit % 64).cast("int")
-
-
-def bitmap(windows: DataFrame) -> DataFrame:
-    """(row, bits) with the bit of every fingerprint of ``windows`` set; its size is fixed, however many there are."""
-    row, number, bit = _place(F.col("print"))
-    placed = windows.select(row.alias("row"), number.alias("number"), bit.alias("bit"))
-    numbers = placed.groupBy("row", "number").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    filled = F.array_agg(F.struct("number", "bits"))
-    dense = F.transform(
-        F.array(F.map_from_entries(filled)),
-        lambda known: F.transform(F.sequence(F.lit(0), F.lit(NUMBERS - 1)), lambda k: F.coalesce(F.try_element_at(known, k), F.lit(0).cast("long"))),
-    )
-    return numbers.groupBy("row").agg(dense[0].alias("bits"))
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """(doc_id, n_words, n_hit, item_ids) for every row of ``docs``, which needs doc_id and text.
 
@@ -92,10 +72,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram
     opened = open_windows(
         docs.select(doc.alias("doc"), words_of(F.col("text")).alias("words")), F.array(*map(F.lit, [window, *sorted(short)])), window, gram
     )
-    row, number, bit = _place(F.col("print"))
-    is_known = F.getbit(F.get("bits", number), bit) == 1
-    passed = opened.withColumn("row", row).join(F.broadcast(bitmap(known)), "row", "left")
-    passed = passed.where(is_known | ((F.col("start") == 0) & (F.col("length") == window)))
+    passed = keep_marked(opened, "print", bitmap(known, "print"), or_else=(F.col("start") == 0) & (F.col("length") == window))
     found = stored(
         passed.select("doc", "start", "length", "print", content().alias("content"), F.size("words").cast("long").alias("n_words")), "found"
     )

@@ -16,9 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.bitmap import bitmap, keep_marked
 from orderlens.llm.components import connected_components
 from orderlens.session import fresh_work_dir
 
@@ -179,19 +180,19 @@ def similar_documents(
         "signed",
     )
     texts = signed.filter("n_grams > 0").groupBy("key").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.max("n_grams").alias("n_grams")
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.max("n_grams").alias("n_grams"), F.first("buckets").alias("buckets")
     )
-    entries = signed.select("key", F.explode("buckets").alias("bucket")).distinct()
-    buckets = entries.groupBy("bucket").agg(F.min("key").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    led = entries.join(buckets, "bucket").groupBy("key").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
-    members = stored(led.join(texts, "key"), "members")
-
-    # Cells are settled on keys and sizes alone. A text stays only beside one of nearly its own size.
+    texts = stored(texts, "texts")
+    entries = texts.select("key", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("key").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    buckets = stored(buckets, "buckets")
+    # Most buckets hold one text, and most texts meet no other: neither travels any further.
+    met = keep_marked(entries, "bucket", bitmap(buckets, "bucket")).join(buckets, "bucket")
+    led = met.groupBy("key").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    members = stored(led.join(texts.drop("buckets"), "key"), "members")
+
+    # Cells are settled on keys alone.
     cells = members.withColumn("leader", F.explode("leaders"))
-    by_size = Window.partitionBy("leader").orderBy("n_grams")
-    smaller, larger = F.lag("n_grams").over(by_size), F.lead("n_grams").over(by_size)
-    close = (smaller >= threshold * F.col("n_grams") - 1e-9) | (F.col("n_grams") >= threshold * larger - 1e-9)
-    cells = cells.withColumn("close", close).where("close").drop("close")
     sizes = cells.groupBy("leader").agg(F.ceil(F.sum("n_grams") / PART_GRAMS).cast("int").alias("parts"))
     placed = cells.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
@@ -206,7 +207,7 @@ def similar_documents(
         cell["grams"] = [gram_set(text, n).view(np.int64) for text in cell.pop("text")]
         return verify_cell(int(group[0]), cell, threshold, across=group[1] != group[2])
 
-    sent = texts_by_key.join(meeting, chosen).drop("_key", "doc_id", "first_id")
+    sent = keep_marked(texts_by_key, "_key", bitmap(members, "key")).join(meeting, chosen).drop("_key", "doc_id", "first_id")
     verified = stored(sent.groupBy("leader", "a", "b").applyInPandas(verify, VERIFIED), "verified")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
     classes = connected_components(verified.select("key", "linked_to")).withColumnRenamed("node", "key")
