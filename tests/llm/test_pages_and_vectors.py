@@ -155,7 +155,8 @@ def test_top_k_equals_brute_force(spark):
     table = spark.createDataFrame(vectors, "vec_id long, v array<float>").select("vec_id", quantise(F.col("v")).alias("vector"))
     whole = {k: np.floor(256 * np.array(v, dtype=np.float32).astype(float)) for k, v in vectors[:301]}
     got = defaultdict(list)
-    for r in top_k(table, table.filter("vec_id % 50 = 0"), 5).orderBy("query_id", "rank").collect():
+    # Room for three queries at a time, so that several portions are sent.
+    for r in top_k(table, table.filter("vec_id % 50 = 0"), 5, portion=60).orderBy("query_id", "rank").collect():
         got[r["query_id"]].append((r["vec_id"], r["score"]))
     assert set(got) == set(range(0, 301, 50))
     for q, best in got.items():
