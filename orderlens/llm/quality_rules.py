@@ -30,6 +30,9 @@ WINDOW = 8
 LOWER, UPPER, OTHER_LETTER, DIGIT, SPACE, SENTENCE_MARK, OTHER_MARK, OTHER = range(8)
 N_CLASSES = 8
 SHARE_STEPS = 10_000
+# A text's say in which words are common grows up to this many words, so one huge text can't outvote the rest.
+FULL_VOTE = 60
+VOTE_STEPS = 1000
 # Punctuation of every script marks sentences, except these marks and their wide forms.
 RARE_MARKS = "#%&*/@[\\]_{}§¶†‡•‣‰‱※⁂"
 
@@ -138,7 +141,7 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> float:
 
 
 def _profile_counts(max_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Counts of short words, and of documents by share of each character class, added up per language within each task."""
+    """Votes for short words (None: for any), and documents by share of each character class, added up per language in each task."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = class_table()
@@ -146,13 +149,7 @@ def _profile_counts(max_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
         shares: Counter = Counter()
 
         def rows() -> pd.DataFrame:
-            found = [
-                (lang, w, -1, None, n)
-                for lang, counter in words.items()
-                for w, n in counter.items()
-                if len(w) <= max_chars and w.isalpha()
-            ]
-            found += [(lang, None, -1, None, counter.total()) for lang, counter in words.items()]
+            found = [(lang, w, -1, None, n) for lang, counter in words.items() for w, n in counter.items()]
             found += [(lang, None, k, share, n) for (lang, k, share), n in shares.items()]
             return pd.DataFrame(found, columns=["lang", "word", "char_class", "share", "n"]).astype({"share": "Int32"})
 
@@ -160,7 +157,13 @@ def _profile_counts(max_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 if not text:
                     continue
-                words.setdefault(lang, Counter()).update(text.lower().split())
+                own = text.lower().split()
+                vote = VOTE_STEPS * min(len(own), FULL_VOTE)
+                votes = words.setdefault(lang, Counter({None: 0}))
+                votes[None] += vote
+                for word, n in Counter(own).items():
+                    if len(word) <= max_chars and word.isalpha():
+                        votes[word] += vote * n // len(own)
                 steps = char_class_counts(text, table) * SHARE_STEPS // len(text)
                 shares.update((lang, k, share) for k, share in enumerate(steps.tolist()))
             if sum(map(len, words.values())) > 300_000:
@@ -172,13 +175,21 @@ def _profile_counts(max_chars: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
 
 
 def language_profiles(
-    docs: DataFrame, text: str = "text", lang: str = "lang", n_words: int = 60, max_word_chars: int = 6
+    docs: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    n_words: int = 60,
+    max_word_chars: int = 6,
+    min_documents: int = 20,
+    min_words: int = 1000,
 ) -> list[LanguageProfile]:
     """One profile per value of ``lang``, counted over all its texts.
 
     Common words are the ``n_words`` most frequent words of at most ``max_word_chars``
-    letters. Only these few rows per language reach the driver. An empty table gives no
-    profiles.
+    letters. A value with fewer than ``min_documents`` texts or ``min_words`` words
+    (60 at most of each text) gets no profile, so a few odd texts can't pass by matching themselves; they are held
+    against the other languages. Only a few rows per profile reach the driver. An empty
+    table gives no profiles.
     """
     counts = (
         docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
@@ -188,6 +199,13 @@ def language_profiles(
     )
     best = Window.partitionBy("lang", F.col("word").isNull()).orderBy(F.col("n").desc(), "word", "char_class")
     rows = counts.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= max(n_words, N_CLASSES + 1))
+    # Every text has one share of each class, so the counts of a class add up to the texts.
+    of_lang, all_words = Window.partitionBy("lang"), F.col("word").isNull() & (F.col("char_class") < 0)
+    rows = rows.select(
+        "*",
+        F.max(F.when(F.col("char_class") == 0, F.col("n"))).over(of_lang).alias("documents"),
+        F.max(F.when(all_words, F.col("n"))).over(of_lang).alias("votes"),
+    ).filter((F.col("documents") >= min_documents) & (F.col("votes") >= min_words * VOTE_STEPS))
     by_lang: dict = {}
     for row in rows.collect():
         by_lang.setdefault(row["lang"], []).append(row)
