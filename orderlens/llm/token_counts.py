@@ -47,7 +47,7 @@ def read_cache(spark: SparkSession, cache_dir: str) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, model: PieceModel, cache_dir: str, text: str = "text") -> DataFrame:
-    """``docs`` without ``text``, with content, n_bytes and n_tokens of each row.
+    """``docs`` without ``text``, with content, n_bytes and n_tokens of each row in place of columns so named.
 
     ``cache_dir`` is a folder of Parquet files that only grows; texts that several runs
     encoded at once are stored more than once, with equal counts. A NULL text counts as an
@@ -61,13 +61,15 @@ def count_tokens(docs: DataFrame, model: PieceModel, cache_dir: str, text: str =
         rows = read_cache(spark, cache_dir).filter(F.col("tokenizer") == version)
         return rows.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
+    # Copies of a text are brought down to one per task before any text is sent.
     texts = docs.select(content.alias("content"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    misses = texts.join(stored(), "content", "left_anti").groupBy("content").agg(F.first("text").alias("text"))
+    distinct = texts.groupBy("content").agg(F.first("text").alias("text"))
+    misses = distinct.join(stored(), "content", "left_anti")
     misses.select("content", F.lit(version).alias("tokenizer"), count_pieces(F.col("text"), model).alias("n_tokens")).write.mode(
         "append"
     ).parquet(cache_dir)
     sized = docs.select(
-        *[c for c in docs.columns if c != text],
+        *[c for c in docs.columns if c.lower() not in (text.lower(), "content", "n_bytes", "n_tokens")],
         content.alias("content"),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
     )
