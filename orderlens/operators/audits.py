@@ -7,6 +7,8 @@ Each is a single pass or a single aggregation over the table.
 
 from __future__ import annotations
 
+import sys
+
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -123,13 +125,19 @@ LABEL_COLUMNS: list[str] = [
 ]
 
 
+# Lower-case characters that case folding still changes, such as sharp s, final sigma and ligatures.
+REFOLDED = {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c.lower() == c != c.casefold()}
+
+
 def _normal_form(col: Column) -> Column:
     """Trimmed of white space at both ends and case-folded, accents kept.
 
     Lower case alone tells ``Straße`` from ``STRASSE`` and one form of sigma from the other.
     """
-    folded = F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+\z", ""))
-    return F.translate(F.regexp_replace(folded, "ß", "ss"), "ς", "σ")
+    lowered = F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+\z", ""))
+    refolded = F.create_map(*[F.lit(c) for pair in REFOLDED.items() for c in pair])
+    characters = F.regexp_extract_all(lowered, F.lit("(?s)(.)"))
+    return F.array_join(F.transform(characters, lambda c: F.coalesce(refolded[c], c)), "")
 
 
 def label_variant_audit(sales: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:

@@ -126,3 +126,67 @@ SELECT *, actual_revenue - expected_revenue AS uplift,
        100 * (actual_revenue - expected_revenue) / nullif(expected_revenue, 0) AS uplift_pct
 FROM sums
 """
+
+
+# Squared movements of log prices below this are rounding, not price changes.
+STEADY_PRICE = 1e-9
+
+
+def price_elasticity(sales: DataFrame) -> DataFrame:
+    """By how many percent a product's demand changes when its price rises by one percent.
+
+    Monthly units and mean prices are compared as logarithms, after taking out what the whole
+    category did that month, so that seasons and general promotions don't count as answers to
+    a price. Each product gets a slope of its own. It is then drawn towards its category's
+    slope, the more so the less the product's months say (``own_weight``, 0 to 1), as an
+    empirical Bayes estimate does. A product whose price never moved gets the category's
+    slope; a category without any price movement gets NULL. Only lines with a positive
+    quantity and price count, and months without sales are unknown rather than zero.
+    """
+    known = F.col("product_id").isNotNull() & F.col("category").isNotNull() & F.col("order_date").isNotNull()
+    sold = sales.where(known & (F.col("quantity") > 0) & (F.col("selling_price") > 0))
+    units, earned = F.sum("quantity"), F.sum(F.col("selling_price") * F.col("quantity")).cast("double")
+    monthly = sold.groupBy("category", "product_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.log(earned / units).alias("price"), F.log(units).alias("demand")
+    )
+    usual = monthly.groupBy("category", "month").agg(F.avg("price").alias("usual_price"), F.avg("demand").alias("usual_demand"))
+    price, demand = F.col("price") - F.col("usual_price"), F.col("demand") - F.col("usual_demand")
+    products = (
+        monthly.join(usual, ["category", "month"])
+        .groupBy("category", "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("months"),
+            F.regr_sxx(demand, price).alias("sxx"),
+            F.regr_sxy(demand, price).alias("sxy"),
+            F.regr_syy(demand, price).alias("syy"),
+        )
+    )
+    moved = F.col("sxx") > STEADY_PRICE
+    products = products.withColumn("slope", F.when(moved, F.col("sxy") / F.col("sxx")))
+
+    # Per category: the common slope, the noise of a month, and how far true slopes lie apart.
+    explained = F.sum(F.col("slope") * F.col("sxy"))
+    sums = products.where(moved).groupBy("category").agg(
+        (F.sum("sxy") / F.sum("sxx")).alias("common"),
+        (F.sum("syy") - explained).alias("unexplained"),
+        F.sum(F.greatest(F.col("months") - 2, F.lit(0))).alias("freedom"),
+        (explained - F.sum("sxy") * F.sum("sxy") / F.sum("sxx")).alias("apart"),
+        (F.count(F.lit(1)) - 1).alias("others"),
+        (F.sum("sxx") - F.sum(F.col("sxx") * F.col("sxx")) / F.sum("sxx")).alias("scale"),
+    )
+    noise = F.greatest(F.col("unexplained"), F.lit(0.0)) / F.nullif("freedom", F.lit(0))
+    spread = F.greatest((F.col("apart") - F.col("others") * F.col("noise")) / F.nullif("scale", F.lit(0.0)), F.lit(0.0))
+    categories = sums.withColumn("noise", noise).select("category", "common", "noise", spread.alias("spread"))
+
+    signal = F.col("spread") * F.col("sxx")
+    weight = F.when(F.col("slope").isNull(), 0.0).otherwise(F.coalesce(signal / F.nullif(signal + F.col("noise"), F.lit(0.0)), F.lit(0.0)))
+    estimate = F.col("common") + F.col("own_weight") * (F.coalesce("slope", "common") - F.col("common"))
+    return products.join(categories, "category", "left").withColumn("own_weight", weight).select(
+        "category",
+        "product_id",
+        "months",
+        F.round("slope", 6).alias("own_elasticity"),
+        F.round("common", 6).alias("category_elasticity"),
+        F.round("own_weight", 6).alias("own_weight"),
+        F.round(estimate, 6).alias("elasticity"),
+    )

@@ -175,6 +175,10 @@ def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.promotion_uplift(_sales(spark, source_dir))
 
 
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.price_elasticity(_sales(spark, source_dir))
+
+
 def revenue_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return change_points.revenue_change_points(_sales(spark, source_dir))
 
@@ -322,14 +326,12 @@ def sales_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Corrections.
 def apply_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the sales table with the corrections merged, in place of the old table.
+    """The sales table with the corrections merged, published in a fresh database.
 
     Changes naming lines that do not exist are written beside it (``<work folder>/orphans``).
     """
-    sales, changes = _sales(spark, source_dir), _changes(spark, source_dir)
-    root, stored = _store_sales(spark, "apply_line_changes", corrections.apply_line_changes(sales, changes))
-    corrections.orphan_line_changes(sales, changes).write.mode("overwrite").parquet(f"{root}/orphans")
-    return stored
+    root, database = _fresh_database(spark, "apply_line_changes")
+    return refresh.correct_sales(_sales(spark, source_dir), _changes(spark, source_dir), database, root)
 
 
 def line_state_as_of(spark: SparkSession, source_dir: str) -> DataFrame:

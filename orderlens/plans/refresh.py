@@ -1,4 +1,4 @@
-"""The nightly refresh of the sales table: new file lines, corrections, standard labels, no repeated rows."""
+"""Bringing the sales table up to date while others read it: corrections alone, or the whole nightly refresh."""
 
 from __future__ import annotations
 
@@ -12,21 +12,39 @@ from orderlens.sources import feed
 from orderlens.sources.tables import SALES, replace_sales_table
 
 
+def publish_sales(sales: DataFrame, database: str) -> DataFrame:
+    """Put ``sales`` in place of ``retail_sales`` of ``database``; returns the published rows.
+
+    The rows are stored as a table of their own, and then the view ``retail_sales`` is pointed
+    at it. Readers see the old table until the new one is complete, ``sales`` may itself be
+    read from the old one, and a run that fails leaves it in place. Superseded tables stay
+    until their owner drops them.
+    """
+    spark, version = sales.sparkSession, uuid.uuid4().hex
+    replace_sales_table(sales, f"{SALES}_{version}", database=database)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{SALES}` AS SELECT * FROM `{database}`.`{SALES}_{version}`")
+    return spark.table(f"`{database}`.`{SALES}`").select(*SALES_COLUMN_NAMES)
+
+
+def correct_sales(sales: DataFrame, changes: DataFrame, database: str, root: str) -> DataFrame:
+    """Publish ``sales`` with the corrections merged; changes to unknown lines are stored under ``root``.
+
+    Running again over the published rows with the same changes gives the same rows.
+    """
+    corrections.orphan_line_changes(sales, changes).write.parquet(f"{root}/orphans/{uuid.uuid4().hex}")
+    return publish_sales(corrections.apply_line_changes(sales, changes), database)
+
+
 def refresh_sales(sales: DataFrame, lines: DataFrame, changes: DataFrame, database: str, root: str) -> DataFrame:
     """Bring ``sales`` up to date and publish it as ``retail_sales`` of ``database``; returns the published rows.
 
-    Every run stores a table of its own and then points the view ``retail_sales`` at it, so
-    readers see the old table until the new one is complete, and a run that fails leaves it
-    in place. Superseded tables stay until their owner drops them. Invalid file lines, with
-    reasons, and changes to unknown lines are stored under ``root``. Running again over the
-    published rows with the same files and changes gives the same rows.
+    Invalid file lines, with reasons, and changes to unknown lines are stored under ``root``.
+    Running again over the published rows with the same files and changes gives the same rows.
     """
-    spark, version = sales.sparkSession, uuid.uuid4().hex
+    version = uuid.uuid4().hex
     delivered = feed.ingest_sales_files(lines).select(*SALES_COLUMN_NAMES)
     everything = sales.select(*SALES_COLUMN_NAMES).unionByName(delivered)
     feed.feed_rejects(lines).write.parquet(f"{root}/quarantine/{version}")
     corrections.orphan_line_changes(everything, changes).write.parquet(f"{root}/orphans/{version}")
     corrected = audits.standardize_sales_labels(corrections.apply_line_changes(everything, changes))
-    replace_sales_table(audits.exact_duplicate_removal(corrected), f"{SALES}_{version}", database=database)
-    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{SALES}` AS SELECT * FROM `{database}`.`{SALES}_{version}`")
-    return spark.table(f"`{database}`.`{SALES}`").select(*SALES_COLUMN_NAMES)
+    return publish_sales(audits.exact_duplicate_removal(corrected), database)

@@ -40,6 +40,11 @@ def test_label_variants_fold_case_like_python(spark):
     frame = spark.createDataFrame([(v,) for v in labels], "v string")
     folded = frame.select("v", audits._normal_form(F.col("v")).alias("f")).collect()
     assert all(r["f"] == r["v"].strip().casefold() for r in folded)
+    # Every assigned character with a case, between two letters.
+    cased = [f"a{c}b" for c in map(chr, range(0x20000)) if c.isalpha() and c != c.casefold() or c.upper() != c]
+    frame = spark.createDataFrame([(v,) for v in cased], "v string")
+    folded = frame.select("v", audits._normal_form(F.col("v")).alias("f")).collect()
+    assert [r["v"] for r in folded if r["f"] != r["v"].casefold()] == []
 
 
 def test_ratios_of_large_counts_do_not_overflow(spark):

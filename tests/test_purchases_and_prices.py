@@ -139,3 +139,31 @@ def test_summary_and_early_corrections_over_restarts(spark, small_dirs, tmp_path
     deliver(changes.withColumn("change_id", F.col("change_id") + 0), os.path.join(folder, "again"), LINE_CHANGES, 1)
     repeated = stream_table(spark, os.path.join(folder, "again"), LINE_CHANGES)
     assert bag(keep_sales_summary(sales, repeated, f"{folder}/summary").collect()) == want
+
+
+def test_price_elasticity_finds_planted_slopes(spark):
+    """Made-up products: many months each in one category, three months each in the other."""
+    draw = np.random.default_rng(3)
+    rows, slopes = [], {}
+    for category, months, centre in (("long", 48, -2.0), ("short", 3, -1.0)):
+        for k in range(40):
+            product = f"{category}{k}"
+            slopes[product] = centre + draw.normal(0, 0.4)
+            for month in range(months):
+                price = round(float(np.exp(4 + draw.normal(0, 0.2))), 2)
+                season = 0.5 * np.sin(month)
+                units = round(float(np.exp(14 + season + slopes[product] * np.log(price) + draw.normal(0, 0.1))))
+                rows.append((category, product, f"{2020 + month // 12}-{month % 12 + 1:02d}-05", price, max(units, 1)))
+    rows += [("long", "steady", None, 5.0, 3), ("long", None, "2020-01-05", 5.0, 3), ("alone", "x", "2020-01-05", 5.0, 3)]
+    sales = spark.createDataFrame(rows, "category string, product_id string, d string, selling_price double, quantity int")
+    sales = sales.withColumn("order_date", F.to_date("d"))
+    found = {r["product_id"]: r for r in pricing.price_elasticity(sales).collect()}
+    assert set(found) == set(slopes) | {"x"} and found["x"]["elasticity"] is None
+
+    def error(column, category):
+        return np.sqrt(np.mean([(found[p][column] - s) ** 2 for p, s in slopes.items() if p.startswith(category)]))
+
+    assert error("elasticity", "long") < 0.12
+    assert error("elasticity", "short") < min(error("own_elasticity", "short"), 0.45)
+    assert all(0 <= r["own_weight"] <= 1 for r in found.values())
+    assert pricing.price_elasticity(sales.limit(0)).count() == 0

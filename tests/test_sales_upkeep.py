@@ -11,7 +11,7 @@ import pytest
 
 from orderlens.operators import corrections, retention
 from orderlens.plans import refresh, star_schema
-from orderlens.schema import SALES_SCHEMA
+from orderlens.schema import SALES_COLUMN_NAMES, SALES_SCHEMA
 from orderlens.sources.tables import read_sales, read_table
 from comparing import bag
 
@@ -86,6 +86,16 @@ def test_refresh_can_run_again_and_keeps_the_old_table_on_failure(spark, small_d
     assert spark.table(f"{database}.retail_sales").count() == len(rows)
 
 
+def test_corrections_replace_the_table_they_are_read_from(spark, small_dirs, database, tmp_path):
+    folder = small_dirs[-1]
+    changes = read_table(spark, folder, "line_changes")
+    refresh.publish_sales(read_sales(spark, folder), database)
+    want = bag(corrections.apply_line_changes(read_sales(spark, folder), changes).collect())
+    for _ in range(2):
+        refresh.correct_sales(spark.table(f"{database}.retail_sales"), changes, database, str(tmp_path))
+        assert bag(spark.table(f"{database}.retail_sales").select(*SALES_COLUMN_NAMES).collect()) == want
+
+
 def test_repurchase_scores_rank_held_out_customers(spark, small_dirs):
     sales = read_sales(spark, small_dirs[0])
     scores = retention.score_repurchase(retention.train_repurchase_model(sales), sales)
