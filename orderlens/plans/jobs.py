@@ -8,6 +8,8 @@ stream state) put their output in a fresh folder under the session's shared
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (
@@ -50,217 +52,94 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, FEED_FILES)
 
 
-# Load audits.
-def row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.row_count(_sales(spark, source_dir))
-
-
-def quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_profile(_sales(spark, source_dir))
-
-
-def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.null_audit(_sales(spark, source_dir))
-
-
-def duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_lines(_sales(spark, source_dir))
-
-
-# Headline figures and trends.
-def business_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.business_kpis(_sales(spark, source_dir))
-
-
-def revenue_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.revenue_waterfall(_sales(spark, source_dir))
+def _sales_report(report: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs ``report`` over the stored sales table."""
 
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return report(_sales(spark, source_dir))
 
-def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.monthly_trend(_sales(spark, source_dir))
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
 
 
-def quarterly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.quarterly_performance(_sales(spark, source_dir))
+def _corrected_report(report: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs ``report`` over the stored sales table and its corrections."""
 
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return report(_sales(spark, source_dir), _changes(spark, source_dir))
 
-def weekday_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.weekday_pattern(_sales(spark, source_dir))
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
 
 
-def sale_event_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.sale_event_impact(_sales(spark, source_dir))
-
-
-def category_monthly_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.category_monthly_share(_sales(spark, source_dir))
+# Load audits.
+row_count = _sales_report(quality.row_count)
+quality_profile = _sales_report(quality.quality_profile)
+null_audit = _sales_report(quality.null_audit)
+duplicate_lines = _sales_report(quality.duplicate_lines)
 
+# Headline figures and trends.
+business_kpis = _sales_report(kpis.business_kpis)
+revenue_waterfall = _sales_report(kpis.revenue_waterfall)
+monthly_trend = _sales_report(trends.monthly_trend)
+quarterly_performance = _sales_report(trends.quarterly_performance)
+weekday_pattern = _sales_report(trends.weekday_pattern)
+sale_event_impact = _sales_report(trends.sale_event_impact)
+category_monthly_share = _sales_report(trends.category_monthly_share)
 
 # Products and categories.
-def category_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products.category_pnl(_sales(spark, source_dir))
-
-
-def subcategory_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products.subcategory_share(_sales(spark, source_dir))
-
-
-def discount_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products.discount_bands(_sales(spark, source_dir))
-
-
-def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products.top_products(_sales(spark, source_dir))
-
-
-def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products.top_products_per_category(_sales(spark, source_dir))
-
-
-def product_return_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products.product_return_outliers(_sales(spark, source_dir))
-
+category_pnl = _sales_report(products.category_pnl)
+subcategory_share = _sales_report(products.subcategory_share)
+discount_bands = _sales_report(products.discount_bands)
+top_products = _sales_report(products.top_products)
+top_products_per_category = _sales_report(products.top_products_per_category)
+product_return_outliers = _sales_report(products.product_return_outliers)
 
 # Customers.
-def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.segment_performance(_sales(spark, source_dir))
-
-
-def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_lifetime_value(_sales(spark, source_dir))
-
-
-def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_summary(_sales(spark, source_dir))
-
-
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.cohort_retention(_sales(spark, source_dir))
-
-
-def loyalty_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.loyalty_tier_history(_sales(spark, source_dir))
-
-
-def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.repeat_purchase_gaps(_sales(spark, source_dir))
-
-
-def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.top_customers(_sales(spark, source_dir))
-
-
-def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.rfm_scores(_sales(spark, source_dir))
-
-
-def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.revenue_concentration(_sales(spark, source_dir))
-
-
-def time_to_next_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    return purchases.time_to_next_purchase(_sales(spark, source_dir))
-
-
-def next_category_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    return purchases.next_category_sequences(_sales(spark, source_dir))
-
+segment_performance = _sales_report(customers.segment_performance)
+customer_lifetime_value = _sales_report(customers.customer_lifetime_value)
+customer_summary = _sales_report(customers.customer_summary)
+cohort_retention = _sales_report(customers.cohort_retention)
+loyalty_tier_history = _sales_report(customers.loyalty_tier_history)
+repeat_purchase_gaps = _sales_report(customers.repeat_purchase_gaps)
+top_customers = _sales_report(customers.top_customers)
+rfm_scores = _sales_report(customers.rfm_scores)
+revenue_concentration = _sales_report(customers.revenue_concentration)
+time_to_next_purchase = _sales_report(purchases.time_to_next_purchase)
+next_category_sequences = _sales_report(purchases.next_category_sequences)
 
 # Prices and levels.
-def price_before_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pricing.price_before_order(_sales(spark, source_dir))
-
-
-def promotion_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pricing.promotion_uplift(_sales(spark, source_dir))
-
-
-def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pricing.price_elasticity(_sales(spark, source_dir))
-
-
-def revenue_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return change_points.revenue_change_points(_sales(spark, source_dir))
-
+price_before_order = _sales_report(pricing.price_before_order)
+promotion_uplift = _sales_report(pricing.promotion_uplift)
+price_elasticity = _sales_report(pricing.price_elasticity)
+revenue_change_points = _sales_report(change_points.revenue_change_points)
 
 # Channels and geography.
-def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return channels.channel_performance(_sales(spark, source_dir))
-
-
-def state_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return channels.state_growth(_sales(spark, source_dir))
-
-
-def city_tier_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return channels.city_tier_channel(_sales(spark, source_dir))
-
-
-def channel_year_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return channels.channel_year_pivot(_sales(spark, source_dir))
-
-
-def revenue_rollup_state_channel_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return channels.revenue_rollup_state_channel_year(_sales(spark, source_dir))
-
-
-def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return channels.delivery_performance(_sales(spark, source_dir))
-
-
-def order_basket_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return channels.order_basket_stats(_sales(spark, source_dir))
-
+channel_performance = _sales_report(channels.channel_performance)
+state_growth = _sales_report(channels.state_growth)
+city_tier_channel = _sales_report(channels.city_tier_channel)
+channel_year_pivot = _sales_report(channels.channel_year_pivot)
+revenue_rollup_state_channel_year = _sales_report(channels.revenue_rollup_state_channel_year)
+delivery_performance = _sales_report(channels.delivery_performance)
+order_basket_stats = _sales_report(channels.order_basket_stats)
 
 # Returns, feedback and payments.
-def returns_by_category_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return returns.returns_by_category_channel(_sales(spark, source_dir))
-
-
-def return_reason_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return returns.return_reason_impact(_sales(spark, source_dir))
-
-
-def return_rate_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return returns.return_rate_trend(_sales(spark, source_dir))
-
-
-def nps_by_category_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return returns.nps_by_category_channel(_sales(spark, source_dir))
-
-
-def payment_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.payment_breakdown(_sales(spark, source_dir))
-
-
-def payment_risk_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payments.payment_risk_by_state(_sales(spark, source_dir))
-
+returns_by_category_channel = _sales_report(returns.returns_by_category_channel)
+return_reason_impact = _sales_report(returns.return_reason_impact)
+return_rate_trend = _sales_report(returns.return_rate_trend)
+nps_by_category_channel = _sales_report(returns.nps_by_category_channel)
+payment_breakdown = _sales_report(payments.payment_breakdown)
+payment_risk_by_state = _sales_report(payments.payment_risk_by_state)
 
 # Baskets.
-def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.category_affinity(_sales(spark, source_dir))
-
-
-def same_order_category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.same_order_category_pairs(_sales(spark, source_dir))
-
-
-def frequent_category_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.frequent_category_sets(_sales(spark, source_dir))
-
+category_affinity = _sales_report(baskets.category_affinity)
+same_order_category_pairs = _sales_report(baskets.same_order_category_pairs)
+frequent_category_sets = _sales_report(baskets.frequent_category_sets)
 
 # Audits and cleaning.
-def calendar_consistency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.calendar_consistency_audit(_sales(spark, source_dir))
-
-
-def financial_consistency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.financial_consistency_audit(_sales(spark, source_dir))
-
-
-def label_variant_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.label_variant_audit(_sales(spark, source_dir))
+calendar_consistency_audit = _sales_report(audits.calendar_consistency_audit)
+financial_consistency_audit = _sales_report(audits.financial_consistency_audit)
+label_variant_audit = _sales_report(audits.label_variant_audit)
 
 
 def _store_sales(spark: SparkSession, purpose: str, sales: DataFrame) -> tuple[str, DataFrame]:
@@ -307,16 +186,9 @@ def exact_duplicate_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
-def conflicting_line_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.conflicting_line_versions(_sales(spark, source_dir))
-
-
-def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.column_profile(_sales(spark, source_dir))
-
-
-def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dependencies.column_dependencies(_sales(spark, source_dir))
+conflicting_line_versions = _sales_report(audits.conflicting_line_versions)
+column_profile = _sales_report(audits.column_profile)
+column_dependencies = _sales_report(dependencies.column_dependencies)
 
 
 def sales_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,24 +206,16 @@ def apply_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.correct_sales(_sales(spark, source_dir), _changes(spark, source_dir), database, root)
 
 
-def line_state_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    return corrections.line_state_as_of(_sales(spark, source_dir), _changes(spark, source_dir))
-
-
-def latest_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return corrections.latest_payment_status(_sales(spark, source_dir), _changes(spark, source_dir))
+line_state_as_of = _corrected_report(corrections.line_state_as_of)
+latest_payment_status = _corrected_report(corrections.latest_payment_status)
 
 
 def line_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return corrections.line_change_history(_changes(spark, source_dir))
 
 
-def orphan_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return corrections.orphan_line_changes(_sales(spark, source_dir), _changes(spark, source_dir))
-
-
-def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return corrections.monthly_revenue_restatement(_sales(spark, source_dir), _changes(spark, source_dir))
+orphan_line_changes = _corrected_report(corrections.orphan_line_changes)
+monthly_revenue_restatement = _corrected_report(corrections.monthly_revenue_restatement)
 
 
 def nightly_sales_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -434,16 +298,9 @@ def stream_feed_ingest(spark: SparkSession, source_dir: str, root: str | None =
 
 
 # Approximate answers.
-def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_monthly_customers(_sales(spark, source_dir))
-
-
-def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_order_value_quantiles(_sales(spark, source_dir))
-
-
-def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_heavy_products(_sales(spark, source_dir))
+approx_monthly_customers = _sales_report(sketches.approx_monthly_customers)
+approx_order_value_quantiles = _sales_report(sketches.approx_order_value_quantiles)
+approx_heavy_products = _sales_report(sketches.approx_heavy_products)
 
 
 def channel_customer_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -465,12 +322,8 @@ def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.score_returns(fitted.model, sales)
 
 
-def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.monthly_revenue_forecast(_sales(spark, source_dir))
-
-
-def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.customer_value_clusters(_sales(spark, source_dir))
+monthly_revenue_forecast = _sales_report(models.monthly_revenue_forecast)
+customer_value_clusters = _sales_report(models.customer_value_clusters)
 
 
 def repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
