@@ -38,13 +38,15 @@ def correct_sales(sales: DataFrame, changes: DataFrame, database: str, root: str
 def refresh_sales(sales: DataFrame, lines: DataFrame, changes: DataFrame, database: str, root: str) -> DataFrame:
     """Bring ``sales`` up to date and publish it as ``retail_sales`` of ``database``; returns the published rows.
 
-    Invalid file lines, with reasons, and changes to unknown lines are stored under ``root``.
-    Running again over the published rows with the same files and changes gives the same rows.
+    File lines that an earlier run with the same ``root`` published are not parsed again, so
+    ``sales`` must be that run's result. Lines count as taken only once the new table is
+    published; if a run stops between the two, the next one adds them again and drops the
+    repeats. Invalid lines, with reasons, and changes to unknown lines are stored under
+    ``root``. Running again over the published rows with the same files and changes gives the
+    same rows.
     """
-    version = uuid.uuid4().hex
-    delivered = feed.ingest_sales_files(lines).select(*SALES_COLUMN_NAMES)
-    everything = sales.select(*SALES_COLUMN_NAMES).unionByName(delivered)
-    feed.feed_rejects(lines).write.parquet(f"{root}/quarantine/{version}")
-    corrections.orphan_line_changes(everything, changes).write.parquet(f"{root}/orphans/{version}")
-    corrected = audits.standardize_sales_labels(corrections.apply_line_changes(everything, changes))
-    return publish_sales(audits.exact_duplicate_removal(corrected), database)
+    with feed.unloaded_lines(lines, root) as delivered:
+        everything = sales.select(*SALES_COLUMN_NAMES).unionByName(delivered.select(*SALES_COLUMN_NAMES))
+        corrections.orphan_line_changes(everything, changes).write.parquet(f"{root}/orphans/{uuid.uuid4().hex}")
+        corrected = audits.standardize_sales_labels(corrections.apply_line_changes(everything, changes))
+        return publish_sales(audits.exact_duplicate_removal(corrected), database)

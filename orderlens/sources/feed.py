@@ -15,6 +15,8 @@ lines and nothing passes through the driver:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -185,16 +187,14 @@ def ingest_sales_files(feed: DataFrame) -> DataFrame:
     )
 
 
-def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
-    """Load the delivered lines not loaded before into the sales table kept under ``root``.
+@contextmanager
+def unloaded_lines(feed: DataFrame, root: str) -> Iterator[DataFrame]:
+    """The valid delivered lines that no earlier load under ``root`` took, for use in a ``with`` block.
 
-    Valid lines are appended to ``<root>/sales`` and invalid ones quarantined with their
-    reason in ``<root>/quarantine``, both under a new ``load_id``. The lines taken, valid or
-    not, are recorded last, in ``<root>/loaded_lines``; only loads whose record exists are
-    part of the table. A run that stops before recording leaves nothing visible, and a
-    rerun skips every recorded line, so no line is ever loaded twice, and a file delivered
-    again with new lines adds just those. Returns the lines this run appended: file, line
-    number and the 46 columns.
+    They are parsed once and stored in ``<root>/sales``, invalid ones with their reason in
+    ``<root>/quarantine``, both under a new ``load_id``. The lines taken, valid or not, are
+    recorded when the block ends. If it fails, or the run stops, they are not, and the next load
+    takes them again. Gives file, line number and the 46 columns.
     """
     spark = feed.sparkSession
     # A leading letter keeps the folder value a string when partitions are discovered.
@@ -215,8 +215,19 @@ def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
         rejects.write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
     finally:
         parsed.unpersist()
+    yield spark.read.schema(valid.schema).parquet(f"{root}/sales/load_id={load_id}")
     fresh.select(*keys).write.mode("overwrite").parquet(f"{root}/loaded_lines/load_id={load_id}")
-    return spark.read.schema(valid.schema).parquet(f"{root}/sales/load_id={load_id}")
+
+
+def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
+    """Load the delivered lines not loaded before into the sales table kept under ``root``.
+
+    Only loads whose lines are recorded are part of the table, so a run that stops early leaves
+    nothing visible, no line is ever loaded twice, and a file delivered again with new lines
+    adds just those. Returns the lines this run appended: file, line number and the 46 columns.
+    """
+    with unloaded_lines(feed, root) as lines:
+        return lines
 
 
 # The rows of the sales table built from delivered files: source file, line number, 46 columns.

@@ -8,10 +8,12 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.operators import corrections, retention
+from orderlens.operators import audits, corrections, retention
 from orderlens.plans import refresh, star_schema
 from orderlens.schema import SALES_COLUMN_NAMES, SALES_SCHEMA
+from orderlens.sources import feed
 from orderlens.sources.tables import read_sales, read_table
 from comparing import bag
 
@@ -75,11 +77,18 @@ def test_broken_keys_are_reported(spark):
 def test_refresh_can_run_again_and_keeps_the_old_table_on_failure(spark, small_dirs, database, tmp_path):
     folder = small_dirs[-1]
     lines, changes = read_table(spark, folder, "feed_files"), read_table(spark, folder, "line_changes")
-    first = refresh.refresh_sales(read_sales(spark, folder), lines, changes, database, str(tmp_path))
+    sales, delivered = read_sales(spark, folder), feed.ingest_sales_files(lines).select(*SALES_COLUMN_NAMES)
+    broken = changes.withColumn("changed_at", F.raise_error(F.lit("broken")).cast("timestamp"))
+    with pytest.raises(Exception, match="broken"):
+        refresh.refresh_sales(sales, lines, broken, database, str(tmp_path))
+    # Lines that the broken run read are taken by the next one.
+    first = refresh.refresh_sales(sales, lines, changes, database, str(tmp_path))
     rows = bag(first.collect())
-    assert len(set(rows)) == len(rows)
+    corrected = corrections.apply_line_changes(sales.unionByName(delivered), changes)
+    assert rows == bag(audits.standardize_sales_labels(corrected).distinct().collect())
     again = refresh.refresh_sales(first, lines, changes, database, str(tmp_path))
     assert bag(again.collect()) == rows
+    assert feed.loaded_sales(spark, str(tmp_path)).count() == delivered.count()
     failing = lines.selectExpr("file_name", "line_no", "CAST(raise_error('lost') AS STRING) AS line_text")
     with pytest.raises(Exception, match="lost"):
         refresh.refresh_sales(again, failing, changes, database, str(tmp_path))
