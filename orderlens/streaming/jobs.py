@@ -132,18 +132,40 @@ def _latest_per_line(changes_stream: DataFrame) -> DataFrame:
     return changes_stream.groupBy("order_line_id").agg(*corrections.latest_change_aggregates())
 
 
-def _current_latest(spark: SparkSession, root: str) -> DataFrame:
-    log = read_log(spark, root, "latest", LATEST_SCHEMA)
-    return corrections.merge_latest(log.drop("batch_id"))
+_MERGES_SCHEMA = T.StructType([T.StructField("batches", T.LongType())])
+
 
+def _current_latest(spark: SparkSession, root: str, merge_after: int) -> DataFrame:
+    """The latest changes of every line: the last merged state and all batches since.
 
-def stream_payment_status(sales: DataFrame, changes_stream: DataFrame, root: str) -> DataFrame:
+    Once ``merge_after`` batches have gathered they are merged into a new state, so a run
+    reads few batches however long the stream has been going. Call it only between runs of the stream.
+    """
+    last = read_log(spark, root, "merges", _MERGES_SCHEMA).agg(F.max("batch_id")).first()[0]
+    log = read_log(spark, root, "latest", LATEST_SCHEMA)
+    if last is None:
+        latest = log.drop("batch_id")
+    else:
+        log = log.where(F.col("batch_id") > last)
+        state = spark.read.schema(LATEST_SCHEMA).parquet(batch_path(root, "merged_latest", last))
+        latest = log.drop("batch_id").unionByName(state)
+    latest = corrections.merge_latest(latest)
+    batches, newest = log.agg(F.count_distinct("batch_id"), F.max("batch_id")).first()
+    if not batches or batches < merge_after:
+        return latest
+    write_batch(latest, root, "merged_latest", newest)
+    write_batch(spark.createDataFrame([(batches,)], _MERGES_SCHEMA), root, "merges", newest)
+    return spark.read.schema(LATEST_SCHEMA).parquet(batch_path(root, "merged_latest", newest))
+
+
+def stream_payment_status(sales: DataFrame, changes_stream: DataFrame, root: str, merge_after: int = 20) -> DataFrame:
     """Keep each line's current payment status as payment corrections stream in.
 
-    Returns the same rows as ``latest_payment_status`` over all messages consumed so far.
+    Returns the same rows as ``latest_payment_status`` over all messages consumed so far. The
+    stored batches are merged whenever ``merge_after`` new ones have gathered.
     """
     run_to_completion(_latest_per_line(changes_stream), f"{root}/checkpoint", _update_log(root, "latest"))
-    return corrections.payment_status_from(sales, _current_latest(sales.sparkSession, root))
+    return corrections.payment_status_from(sales, _current_latest(sales.sparkSession, root, merge_after))
 
 
 _YEARS_SCHEMA = T.StructType([T.StructField("order_year", T.IntegerType())])
