@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.bitmap import split_by_partner
 from orderlens.functions.keys import join_on_keys
 from orderlens.functions.rounding import pct_half_up
 from orderlens.schema import SALES_COLUMN_NAMES, SALES_COLUMNS
@@ -200,13 +201,16 @@ def label_changes(sales: DataFrame) -> DataFrame:
 def sales_table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Line ids whose rows differ between two versions of the sales table, with the columns that changed.
 
-    Repeats of a row count once, NULL ids form one line. Rows that both versions hold cancel
-    out first, so that only lines with a difference are compared column by column.
+    Repeats of a row count once, NULL ids form one line. Rows are first compared by a 128-bit
+    hash, so that only lines with a difference are shuffled whole and compared column by column.
     """
     sides = old.select(*SALES_COLUMN_NAMES, F.lit(1).alias("in_old"), F.lit(0).alias("in_new")).unionByName(
         new.select(*SALES_COLUMN_NAMES, F.lit(0).alias("in_old"), F.lit(1).alias("in_new"))
     )
-    rows = sides.groupBy(*SALES_COLUMN_NAMES).agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
+    # Hashes skip NULLs, so the places of the NULLs are hashed too.
+    content = [*SALES_COLUMN_NAMES, *[F.col(c).isNull() for c in SALES_COLUMN_NAMES]]
+    hashes = [F.xxhash64(F.lit(k), *content).alias(f"hash_{k}") for k in range(2)]
+    rows = sides.select("order_line_id", *hashes, "in_old", "in_new").groupBy("order_line_id", "hash_0", "hash_1").agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
     differs = F.max((F.col("in_old") != F.col("in_new")).cast("int"))
     lines = rows.groupBy("order_line_id").agg(
         F.sum("in_old").alias("old_rows"), F.sum("in_new").alias("new_rows"), differs.alias("differs")
@@ -214,7 +218,9 @@ def sales_table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     lines = lines.where("differs = 1").drop("differs")
     changed = lines.where("old_rows > 0 AND new_rows > 0").select("order_line_id")
     values = F.array(*[F.struct(F.lit(k).alias("at"), F.xxhash64(c).alias("value")) for k, c in enumerate(SALES_COLUMN_NAMES)])
-    compared = join_on_keys(rows, changed, ["order_line_id"], "left_semi").select(
+    line = F.xxhash64("order_line_id").alias("line")
+    candidates, _ = split_by_partner(sides.select("*", line), changed.select(line), "line")
+    compared = join_on_keys(candidates, changed, ["order_line_id"], "left_semi").select(
         "order_line_id", "in_old", "in_new", F.inline(values)
     )
     held = compared.groupBy("order_line_id", "at", "value").agg(F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
