@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.bitmap import split_by_partner
 from orderlens.schema import SALES_COLUMN_NAMES
 
 PAYMENT = "payment"
@@ -76,8 +77,8 @@ def apply_line_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     A line whose last change is a delete loses all its rows. Otherwise the last payment
     change sets the payment status, and the last return or cancel sets the return flag,
     reason and value, with net revenue recomputed as gross less the returned value.
-    Changes to lines absent from the sales table are ignored. Rows without a line id
-    cannot match a change and bypass the join, so they never crowd one shuffle partition.
+    Changes to lines absent from the sales table are ignored. Rows that no change can
+    name, such as those without a line id, bypass the join and are never shuffled.
     """
     return apply_latest(sales.select(*SALES_COLUMN_NAMES), latest_changes(changes))
 
@@ -89,9 +90,8 @@ def apply_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
     revenue if it has net revenue.
     """
     latest = latest.select("order_line_id", F.col("_last")["kind"].alias("_last_kind"), "_pay", "_ret")
-    keyed = sales.where(F.col("order_line_id").isNotNull())
-    unkeyed = sales.where(F.col("order_line_id").isNull())
-    joined = keyed.join(latest, "order_line_id", "left").where(
+    named, unchanged = split_by_partner(sales, latest, "order_line_id")
+    joined = named.join(latest, "order_line_id", "left").where(
         F.col("_last_kind").isNull() | (F.col("_last_kind") != DELETE)
     )
     has_pay = F.col("_pay").isNotNull()
@@ -109,7 +109,7 @@ def apply_latest(sales: DataFrame, latest: DataFrame) -> DataFrame:
             for c in sales.columns
         ]
     )
-    return merged.unionByName(unkeyed)
+    return merged.unionByName(unchanged)
 
 
 def _corrected_net_revenue() -> Column:
