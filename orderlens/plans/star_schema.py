@@ -7,7 +7,7 @@ back exactly the rows of the sales table, also where an id is NULL or has severa
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,24 +26,29 @@ class BrokenKeyError(ValueError):
     """A stored dimension repeats a key, or lacks one that the fact table uses."""
 
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Equality in all ``columns``, two NULLs being equal."""
-    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])
+def _key(columns: list[str], seed: int) -> Column:
+    """A 64-bit hash of ``columns``; since hashes skip NULLs, the places of the NULLs are hashed too."""
+    return F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns])
+
+
+def _distinct_key(rows: DataFrame, columns: list[str]) -> Column:
+    """A hash that differs for all ``rows``, which are distinct in ``columns``."""
+    keys = (_key(columns, seed) for seed in count())
+    return next(key for key in keys if rows.groupBy(key.alias("key")).count().where("count > 1").isEmpty())
 
 
 def store_star_schema(sales: DataFrame, database: str) -> DataFrame:
     """Store the dimensions and the fact table in ``database``; returns them joined as the 46 sales columns.
 
-    Keys are given out once, when a dimension is written, and read back from there. Raises
-    ``BrokenKeyError`` if the stored keys don't fit together.
+    A key is a hash of its dimension's columns, so the fact table gets its keys without a join.
+    Raises ``BrokenKeyError`` if the stored keys don't fit together.
     """
     spark, facts = sales.sparkSession, sales
     for name, columns in DIMENSIONS.items():
-        keyed = sales.select(*columns).distinct().withColumn(f"{name}_key", F.monotonically_increasing_id())
-        keyed.write.saveAsTable(f"`{database}`.`dim_{name}`")
-        dimension = spark.table(f"`{database}`.`dim_{name}`")
-        facts = facts.join(dimension, _same(facts, dimension, columns), "left").drop(*[dimension[c] for c in columns])
-        facts = facts.drop(*columns)
+        dimension = sales.select(*columns).distinct()
+        key = _distinct_key(dimension, columns)
+        dimension.withColumn(f"{name}_key", key).write.saveAsTable(f"`{database}`.`dim_{name}`")
+        facts = facts.withColumn(f"{name}_key", key).drop(*columns)
     facts.write.saveAsTable(f"`{database}`.`{FACTS}`")
     check_keys(spark.table(f"`{database}`.`{FACTS}`"), {n: spark.table(f"`{database}`.`dim_{n}`") for n in DIMENSIONS})
     return read_star_schema(sales, database)
