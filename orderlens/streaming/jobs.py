@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.bitmap import split_by_partner
 from orderlens.operators import corrections
 from orderlens.schema import SALES_COLUMN_NAMES, SALES_SCHEMA
 from orderlens.sources import feed
@@ -186,17 +187,16 @@ def stream_line_changes_merge(sales: DataFrame, changes_stream: DataFrame, root:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, "latest", batch_id)
         latest = spark.read.schema(LATEST_SCHEMA).parquet(batch_path(root, "latest", batch_id))
-        years = sales.join(latest, "order_line_id", "left_semi").select("order_year").distinct()
+        named, _ = split_by_partner(sales.select(*SALES_COLUMN_NAMES), latest, "order_line_id")
+        years = named.join(latest, "order_line_id", "left_semi").select("order_year").distinct()
         touched = [row["order_year"] for row in years.collect()]  # one row per order year
         if not touched:
             return
         merged = merged_sales_result(sales, root, before_batch=batch_id).where(_in_years(touched))
-        keyed = F.col("order_line_id").isNotNull()
-        others = merged.where(keyed).join(latest, "order_line_id", "left_anti").select(*SALES_COLUMN_NAMES)
-        corrected = sales.where(_in_years(touched)).join(latest, "order_line_id", "left_semi")
+        candidates, others = split_by_partner(merged, latest, "order_line_id")
+        corrected = named.where(_in_years(touched)).join(latest, "order_line_id", "left_semi")
         rewritten = (
-            merged.where(~keyed)
-            .unionByName(others)
+            others.unionByName(candidates.join(latest, "order_line_id", "left_anti").select(*SALES_COLUMN_NAMES))
             .unionByName(corrections.apply_latest(corrected.select(*SALES_COLUMN_NAMES), latest))
         )
         write_batch(rewritten.hint("rebalance", "order_year"), root, "merged", batch_id)
