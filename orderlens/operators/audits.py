@@ -237,8 +237,14 @@ def sales_table_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_removal(sales: DataFrame) -> DataFrame:
-    """One row per distinct row over all 46 columns (NULLs equal); differing versions all stay."""
-    return sales.select(*SALES_COLUMN_NAMES).distinct()
+    """One row per distinct row over all 46 columns (NULLs equal); differing versions all stay.
+
+    Equal rows have equal line ids, so only rows whose id occurs more than once are compared.
+    """
+    lines = sales.select(*SALES_COLUMN_NAMES, F.xxhash64("order_line_id").alias("line"))
+    several = lines.groupBy("line").count().where("count > 1")
+    repeated, single = split_by_partner(lines, several, "line")
+    return repeated.drop("line").distinct().unionByName(single.drop("line"))
 
 
 def conflicting_line_versions(sales: DataFrame) -> DataFrame:
