@@ -199,7 +199,7 @@ def stream_line_changes_merge(sales: DataFrame, changes_stream: DataFrame, root:
             others.unionByName(candidates.join(latest, "order_line_id", "left_anti").select(*SALES_COLUMN_NAMES))
             .unionByName(corrections.apply_latest(corrected.select(*SALES_COLUMN_NAMES), latest))
         )
-        write_batch(rewritten.hint("rebalance", "order_year"), root, "merged", batch_id)
+        write_batch(rewritten, root, "merged", batch_id)
         write_batch(spark.createDataFrame([(year,) for year in touched], _YEARS_SCHEMA), root, "merged_years", batch_id)
 
     run_to_completion(_latest_per_line(changes_stream), f"{root}/checkpoint", on_batch)

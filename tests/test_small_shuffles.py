@@ -10,7 +10,7 @@ from orderlens.operators.audits import exact_duplicate_removal
 from orderlens.operators.dependencies import _broken_values
 from orderlens.plans import star_schema
 from orderlens.schema import SALES_SCHEMA
-from orderlens.sources.tables import stream_table
+from orderlens.sources.tables import replace_sales_table, stream_table
 from orderlens.streaming.batch_log import run_to_completion
 
 
@@ -34,6 +34,20 @@ def test_repeats_without_a_line_id_are_removed(spark):
     assert exact_duplicate_removal(sales).count() == 3
 
 
+def test_rows_are_stored_without_a_shuffle(spark, tmp_path):
+    years = F.when(F.col("id") % 3 > 0, 2020 + F.col("id") % 3).cast("int")
+    made = {"order_line_id": F.col("id").cast("string"), "order_year": years}
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_SCHEMA]
+    sales = spark.range(0, 30, 1, 5).select(*columns)
+    database = f"stored_{tmp_path.name}"
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{tmp_path}/db'")
+    stored = replace_sales_table(sales, "lines", database=database)
+    assert bag(stored.collect()) == bag(sales.collect())
+    # Each of the five tasks holds rows of three years, NULL being one, and writes them itself.
+    assert len(stored.inputFiles()) == 15
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_keys_tell_nulls_in_different_columns_apart(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), (None, None)], "x string, y string")
     assert rows.select(star_schema._distinct_key(rows, ["x", "y"])).distinct().count() == 3
