@@ -231,8 +231,11 @@ def line_change_history(changes: DataFrame) -> DataFrame:
 
 
 def orphan_line_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """Distinct messages naming a line id that no sales row holds (exact match)."""
-    known = sales.where(F.col("order_line_id").isNotNull()).select("order_line_id")
+    """Distinct messages naming a line id that no sales row holds (exact match).
+
+    Only the ids of sales rows that a message may name are shuffled.
+    """
+    known, _ = split_by_partner(sales.select("order_line_id"), changes, "order_line_id")
     return unique_messages(changes).join(known, "order_line_id", "left_anti").select(
         "change_id", "order_line_id", "change_kind", "changed_at", "source_system"
     )

@@ -203,6 +203,9 @@ def unloaded_lines(feed: DataFrame, root: str) -> Iterator[DataFrame]:
     digest = F.sha2(F.coalesce("line_text", F.lit("")), 256)
     keys = ["file_name", "line_no", "digest"]
     fresh = _unique_lines(feed).withColumn("digest", digest).join(done, keys, "left_anti")
+    # Digests are enough to record the lines, so their text isn't shuffled a second time.
+    taken = feed.select("file_name", "line_no", F.unhex(digest).alias("hash")).distinct()
+    taken = taken.select("file_name", "line_no", F.lower(F.hex("hash")).alias("digest")).join(done, keys, "left_anti")
     # Both writes read one parsed copy of the lines; a lost executor's share is re-parsed
     # from the lineage.
     parsed = parse_feed_lines(fresh).where(F.col("kind") == "data").persist(StorageLevel.MEMORY_AND_DISK)
@@ -216,7 +219,7 @@ def unloaded_lines(feed: DataFrame, root: str) -> Iterator[DataFrame]:
     finally:
         parsed.unpersist()
     yield spark.read.schema(valid.schema).parquet(f"{root}/sales/load_id={load_id}")
-    fresh.select(*keys).write.mode("overwrite").parquet(f"{root}/loaded_lines/load_id={load_id}")
+    taken.write.mode("overwrite").parquet(f"{root}/loaded_lines/load_id={load_id}")
 
 
 def append_feed_files(feed: DataFrame, root: str) -> DataFrame:
