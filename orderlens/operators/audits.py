@@ -8,8 +8,8 @@ Each is a single pass or a single aggregation over the table.
 from __future__ import annotations
 
 import sys
-
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -250,15 +250,16 @@ def exact_duplicate_removal(sales: DataFrame) -> DataFrame:
 def conflicting_line_versions(sales: DataFrame) -> DataFrame:
     """Line ids held by two or more distinct rows, with the columns whose values differ.
 
-    Only ids held by more than one row can conflict, so those rows are picked first with
-    a semi join; the later groupings reuse its partitioning by line id and add no shuffle.
+    Only ids held by more than one row can conflict, so those rows are picked first and no
+    others are shuffled whole; both groupings then share one partitioning by line id.
     A column differs when its distinct rows mix NULL and non-NULL values or have
     different minimum and maximum, which plain aggregates decide without counting
     distinct values.
     """
-    keyed = sales.where(F.col("order_line_id").isNotNull()).select(*SALES_COLUMN_NAMES)
-    repeated = keyed.groupBy("order_line_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    candidates = keyed.join(repeated.select("order_line_id"), "order_line_id", "left_semi")
+    keyed = sales.where(F.col("order_line_id").isNotNull())
+    keyed = keyed.select(*SALES_COLUMN_NAMES, F.xxhash64("order_line_id").alias("line"))
+    candidates, _ = split_by_partner(keyed, keyed.groupBy("line").count().where("count > 1"), "line")
+    candidates = candidates.repartition("order_line_id")
     per_row = candidates.groupBy(*SALES_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("_n"))
     others = [c for c in SALES_COLUMN_NAMES if c != "order_line_id"]
     per_line = per_row.groupBy("order_line_id").agg(
@@ -294,53 +295,20 @@ def column_profile(sales: DataFrame) -> DataFrame:
     """Per column of the sales table: NULLs, distinct values, minimum, maximum and longest string.
 
     Minimum and maximum follow the column's own type and are written as plain text
-    (decimals with their scale, dates as YYYY-MM-DD). NULLs, extremes and lengths come
-    from one plain aggregation. Distinct counts come from unpivoting every value to
-    (ordinal, text) and counting distinct pairs, which Spark pre-aggregates map-side,
-    instead of 46 distinct aggregates that would copy each row 46 times.
+    (decimals with their scale, dates as YYYY-MM-DD). Each column is read alone and its rows
+    are counted per value; everything else comes from the distinct values.
     """
-    aggs = []
-    for i, (name, dtype, _) in enumerate(SALES_COLUMNS):
-        col = F.col(name)
-        aggs += [
-            F.count(F.when(col.isNull(), 1)).alias(f"n{i}"),
-            _as_text(F.min(col), dtype).alias(f"lo{i}"),
-            _as_text(F.max(col), dtype).alias(f"hi{i}"),
-            (F.max(F.char_length(col)) if dtype == "string" else F.lit(None).cast("int")).alias(f"len{i}"),
-        ]
-    totals = sales.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(i + 1).alias("ordinal"),
-                F.col(f"n{i}").alias("nulls"),
-                F.col(f"lo{i}").alias("min_value"),
-                F.col(f"hi{i}").alias("max_value"),
-                F.col(f"len{i}").cast("int").alias("max_length"),
-            )
-            for i, (name, _, _) in enumerate(SALES_COLUMNS)
-        ]
-    )
-    profile = totals.select(F.inline(rows))
-    values = sales.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("ordinal"), _as_text(F.col(name), dtype).alias("v"))
-                    for i, (name, dtype, _) in enumerate(SALES_COLUMNS)
-                ]
-            )
+
+    def profile(ordinal: int, name: str, dtype: str) -> DataFrame:
+        value = F.col(name)
+        return sales.groupBy(name).agg(F.count(F.lit(1)).alias("rows")).agg(
+            F.lit(name).alias("column_name"),
+            F.lit(ordinal).alias("ordinal"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("rows"))), F.lit(0)).alias("nulls"),
+            F.count(value).alias("distinct_values"),
+            _as_text(F.min(value), dtype).alias("min_value"),
+            _as_text(F.max(value), dtype).alias("max_value"),
+            (F.max(F.char_length(value)) if dtype == "string" else F.lit(None).cast("int")).alias("max_length"),
         )
-    ).where(F.col("v").isNotNull())
-    distinct = values.distinct().groupBy("ordinal").agg(F.count(F.lit(1)).alias("distinct_values"))
-    # Both sides hold one row per column (46 rows), so the join is small and bounded.
-    return profile.join(distinct, "ordinal", "left").select(
-        "column_name",
-        "ordinal",
-        "nulls",
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-        "min_value",
-        "max_value",
-        "max_length",
-    )
+
+    return reduce(DataFrame.unionByName, [profile(i + 1, name, dtype) for i, (name, dtype, _) in enumerate(SALES_COLUMNS)])

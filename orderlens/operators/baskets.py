@@ -90,13 +90,16 @@ ORDER BY co_occurrence DESC
 """
 
 
-def _order_categories(sales: DataFrame) -> DataFrame:
-    """Each order's distinct non-NULL categories, one row per (order, category)."""
-    return (
-        sales.where(F.col("order_id").isNotNull() & F.col("category").isNotNull())
-        .select("order_id", "category")
-        .distinct()
-    )
+def _baskets(sales: DataFrame) -> DataFrame:
+    """Each distinct set of non-NULL categories found in an order, with the number of such orders."""
+    known = sales.where(F.col("order_id").isNotNull() & F.col("category").isNotNull())
+    sets = known.groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("basket"))
+    return sets.groupBy("basket").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _later(category: str) -> Column:
+    """One row for each category of the basket that comes after ``category``."""
+    return F.explode(F.filter("basket", lambda other: other > F.col(category)))
 
 
 def same_order_category_pairs(sales: DataFrame) -> DataFrame:
@@ -104,13 +107,13 @@ def same_order_category_pairs(sales: DataFrame) -> DataFrame:
 
     N is the number of orders. Ratios are rounded half away from zero to six decimals.
     """
-    baskets = _order_categories(sales).withColumn("n", F.lit(1))
+    baskets = _baskets(sales).select("basket", "n", F.explode("basket").alias("category_1"))
     pairs = (
-        _pairs(baskets, baskets, ["order_id"])
+        baskets.select("n", "category_1", _later("category_1").alias("category_2"))
         .groupBy("category_1", "category_2")
-        .agg(F.count(F.lit(1)).alias("orders_together"))
+        .agg(F.sum("n").alias("orders_together"))
     )
-    holding = baskets.groupBy("category").agg(F.count(F.lit(1)).alias("holding"))
+    holding = baskets.groupBy(F.col("category_1").alias("category")).agg(F.sum("n").alias("holding"))
     # One row per category: a small, bounded side for the joins below.
     h1 = holding.select(F.col("category").alias("category_1"), F.col("holding").alias("_h1"))
     h2 = holding.select(F.col("category").alias("category_2"), F.col("holding").alias("_h2"))
@@ -161,27 +164,23 @@ CROSS JOIN total
 def frequent_category_sets(sales: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Sets of two or three categories found together in at least ``min_support`` of orders.
 
-    Exact Apriori over order baskets: pairs are counted from each order's categories, and
-    only orders holding a frequent pair are extended to triples, since every subset of a
-    frequent set is frequent.
+    Exact Apriori over the distinct baskets, each weighing as many orders as hold it: pairs are
+    counted first, and only baskets holding a frequent pair are extended to triples, since every
+    subset of a frequent set is frequent.
     """
-    baskets = _order_categories(sales)
+    baskets = _baskets(sales).select("basket", "n", F.explode("basket").alias("c1"))
     total = sales.agg(F.count_distinct("order_id")).scalar()
     enough = F.col("orders") >= F.lit(Decimal(str(min_support))) * total
-    a = baskets.select("order_id", F.col("category").alias("c1"))
-    b = baskets.select("order_id", F.col("category").alias("c2"))
-    c = baskets.select("order_id", F.col("category").alias("c3"))
-    order_pairs = a.join(b, "order_id").where(F.col("c1") < F.col("c2"))
-    pair_counts = order_pairs.groupBy("c1", "c2").agg(F.count(F.lit(1)).alias("orders")).where(enough)
+    basket_pairs = baskets.select("*", _later("c1").alias("c2"))
+    pair_counts = basket_pairs.groupBy("c1", "c2").agg(F.sum("n").alias("orders")).where(enough)
     frequent_pairs = pair_counts.select("c1", "c2")
     triples = (
-        order_pairs.join(frequent_pairs, ["c1", "c2"], "left_semi")
-        .join(c, "order_id")
-        .where(F.col("c2") < F.col("c3"))
+        basket_pairs.join(frequent_pairs, ["c1", "c2"], "left_semi")
+        .select("n", "c1", "c2", _later("c2").alias("c3"))
         .join(frequent_pairs.select(F.col("c1").alias("c2"), F.col("c2").alias("c3")), ["c2", "c3"], "left_semi")
         .join(frequent_pairs.select("c1", F.col("c2").alias("c3")), ["c1", "c3"], "left_semi")
         .groupBy("c1", "c2", "c3")
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.sum("n").alias("orders"))
         .where(enough)
     )
     sets2 = pair_counts.select(F.array("c1", "c2").alias("items"), F.lit(2).alias("size"), "orders")
