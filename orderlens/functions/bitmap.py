@@ -9,13 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2,048 rows of 512 numbers of 64 bits: 8 MB in all.
+# 2,048 rows of 512 numbers of 64 bits: 8 MB in all. The number of bits must stay a power of two.
 ROWS, NUMBERS = 2048, 512
 
 
 def _place(key: str) -> tuple[Column, Column, Column]:
-    """Row, number and bit of a key."""
-    bit = F.pmod(F.col(key), F.lit(ROWS * NUMBERS * 64))
+    """Row, number and bit of a key.
+
+    A hash is never NULL, and neither is its row found with a mask. With a remainder, which Spark
+    holds to be nullable, the join on the row would add a check for NULL below the bitmap, and
+    Spark would compute the bitmap's table twice if the same plan uses it elsewhere.
+    """
+    bit = F.col(key).bitwiseAND(F.lit(ROWS * NUMBERS * 64 - 1))
     return F.shiftright(bit, 15).cast("int"), (F.shiftright(bit, 6) % NUMBERS).cast("int"), (bit % 64).cast("int")
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from comparing import bag
-from orderlens.functions.bitmap import split_by_partner
-from orderlens.operators.audits import exact_duplicate_removal
+from orderlens.functions.bitmap import NUMBERS, ROWS, bitmap, keep_marked, split_by_partner
+from orderlens.operators.audits import exact_duplicate_removal, sales_table_diff
 from orderlens.operators.dependencies import _broken_values
 from orderlens.plans import star_schema
 from orderlens.schema import SALES_SCHEMA
@@ -22,6 +22,28 @@ def test_rows_without_partner_bypass_the_join(spark):
     assert bag(named.unionByName(others).collect()) == bag(rows.collect())
 
 
+def test_tables_are_read_twice_to_tell_their_difference(spark, tmp_path):
+    for name in ("old", "new"):
+        spark.createDataFrame([], SALES_SCHEMA).write.parquet(f"{tmp_path}/{name}")
+    old, new = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("old", "new"))
+    # Without adaptive execution, the plan shows steps that are computed once and used again.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = sales_table_diff(old, new)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Each table is read once to hash its rows, and once for the columns of changed lines.
+    assert plan.count("FileScan") == 4
+
+
+def test_any_hash_has_a_place_in_the_bitmap(spark):
+    keys = [0, -1, 1, 2**63 - 1, -(2**63), ROWS * NUMBERS * 64, -ROWS * NUMBERS * 64 - 5]
+    hashes = spark.createDataFrame([(k,) for k in keys], "key long")
+    assert bag(keep_marked(hashes, "key", bitmap(hashes, "key")).collect()) == bag(hashes.collect())
+    others = spark.createDataFrame([(2,), (-2,), (None,)], "key long")
+    assert keep_marked(others, "key", bitmap(hashes, "key")).count() == 0
+
+
 def test_only_values_that_break_a_rule_are_counted(spark):
     codes = spark.createDataFrame([([k, k // 2, k // 4],) for k in range(40)] + [([0, 0, 7],)], "codes array<long>")
     found = _broken_values(codes, [[1, 2], [2], []]).where("violating > 0")
